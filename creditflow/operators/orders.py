@@ -107,12 +107,10 @@ def valid_notifications(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("is_notification") & F.col("reason").isNull())
 
 
-def to_orders(valid: DataFrame) -> DataFrame:
-    """Typed order columns of validated notifications (no de-duplication)."""
+def _typed_order_columns() -> list[Column]:
+    """Order columns derived from a validated notification's payload."""
     is_success = F.col("result_code") == F.lit(SUCCESS_CODE)
-    return valid.select(
-        *MESSAGE_KEY,
-        "msg_ts",
+    return [
         "order_id",
         "province_code",
         "result_code",
@@ -127,7 +125,12 @@ def to_orders(valid: DataFrame) -> DataFrame:
         F.substring("request_id", 1, 8).alias("day"),
         F.substring("request_id", 1, 10).alias("hour"),
         F.substring("request_id", 1, 12).alias("minute"),
-    )
+    ]
+
+
+def to_orders(valid: DataFrame) -> DataFrame:
+    """Typed order columns of validated notifications (no de-duplication)."""
+    return valid.select(*ENVELOPE, *_typed_order_columns())
 
 
 def order_table(messages: DataFrame) -> DataFrame:
@@ -147,3 +150,28 @@ def recharge_orders(messages: DataFrame) -> DataFrame:
 def order_latency(messages: DataFrame) -> DataFrame:
     """Processing seconds of each valid order; negative values are kept."""
     return order_table(messages).select(*MESSAGE_KEY, "order_id", "latency_s")
+
+
+def judged_messages(messages: DataFrame) -> DataFrame:
+    """Notifications and rejects, each message once, in one narrow table.
+
+    Valid notifications carry their typed order columns and a NULL reason;
+    rejected messages keep their raw value and reason. Other services are
+    left out. One scan and one de-duplication feed every output of a rebuild.
+    """
+    classified = classify(messages).where(
+        F.col("is_notification") | F.col("reason").isNotNull()
+    )
+    return classified.select(
+        *ENVELOPE,
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "reason",
+        *_typed_order_columns(),
+    ).dropDuplicates(MESSAGE_KEY)
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(orders, rejects)`` of a judged table."""
+    orders = judged.where(F.col("reason").isNull()).drop("value", "reason")
+    rejects = judged.where(F.col("reason").isNotNull()).select(*ENVELOPE, "value", "reason")
+    return orders, rejects

@@ -359,6 +359,22 @@ FROM (SELECT * FROM store WHERE field IS NULL) s
 FULL OUTER JOIN goods g ON s.store_key = g.goods
 """
 
+PROVINCE_ORDER_DELTAS_SQL = _BASE + """
+SELECT CAST(floor(epoch_ms(msg_ts) / 10000) AS BIGINT) AS batch_id, province, day,
+       count(*) AS orders, count(*) FILTER (WHERE is_success) AS success_orders
+FROM named GROUP BY 1, 2, 3
+"""
+
+HOURLY_MONEY_DELTAS_SQL = _BASE + """
+SELECT CAST(floor(epoch_ms(msg_ts) / 10000) AS BIGINT) AS batch_id, hour,
+       count(*) AS success_orders, CAST(sum(fee) AS DECIMAL(38,2)) AS success_amount
+FROM orders WHERE is_success GROUP BY 1, 2
+"""
+
+DELTA_COMPACTION_SQL = _BASE + """
+SELECT province, day, orders, success_orders FROM pdo
+"""
+
 # Statement per job name, for the test suite.
 BY_JOB = {
     "message_decode": MESSAGE_DECODE_SQL,
@@ -399,4 +415,9 @@ BY_JOB = {
     "counter_table": COUNTER_TABLE_SQL,
     "counter_merge": COUNTER_MERGE_SQL,
     "goods_revenue_counters": GOODS_REVENUE_COUNTERS_SQL,
+    "province_order_deltas": PROVINCE_ORDER_DELTAS_SQL,
+    "hourly_money_deltas": HOURLY_MONEY_DELTAS_SQL,
+    "top10_snapshot": PROVINCE_TOP10_SQL,
+    "delta_compaction": DELTA_COMPACTION_SQL,
+    "metrics_backfill": COUNTER_TABLE_SQL,
 }
