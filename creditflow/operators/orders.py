@@ -94,12 +94,17 @@ def classify(messages: DataFrame) -> DataFrame:
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:
-    """Quarantine: each rejected message once, with its raw value and reason."""
+    """Quarantine: each rejected message once, with its raw value and reason.
+
+    The raw value is carried through the de-duplication only for rejected
+    messages, so the shuffle stays narrow for the valid majority.
+    """
+    rejected = F.col("reason").isNotNull()
     return (
         classify(messages)
-        .where(F.col("reason").isNotNull())
-        .select(*ENVELOPE, "value", "reason")
+        .select(*ENVELOPE, F.when(rejected, F.col("value")).alias("value"), "reason")
         .dropDuplicates(MESSAGE_KEY)
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -137,9 +142,13 @@ def order_table(messages: DataFrame) -> DataFrame:
     """Each valid notification once, typed, plus its ``msg_ts``.
 
     Jobs select the columns they need from this table; Catalyst prunes the
-    rest before the de-duplication shuffle.
+    rest before the de-duplication shuffle, and the validity filter runs
+    after it on the de-duplicated rows.
     """
-    return to_orders(valid_notifications(classify(messages))).dropDuplicates(MESSAGE_KEY)
+    classified = classify(messages)
+    valid = F.col("is_notification") & F.col("reason").isNull()
+    rows = classified.select(*ENVELOPE, valid.alias("_valid"), *_typed_order_columns())
+    return rows.dropDuplicates(MESSAGE_KEY).where(F.col("_valid")).drop("_valid")
 
 
 def recharge_orders(messages: DataFrame) -> DataFrame:
@@ -159,15 +168,20 @@ def judged_messages(messages: DataFrame) -> DataFrame:
     rejected messages keep their raw value and reason. Other services are
     left out. One scan and one de-duplication feed every output of a rebuild.
     """
-    classified = classify(messages).where(
-        F.col("is_notification") | F.col("reason").isNotNull()
+    classified = classify(messages)
+    keep = F.col("is_notification") | F.col("reason").isNotNull()
+    return (
+        classified.select(
+            *ENVELOPE,
+            keep.alias("_keep"),
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+            "reason",
+            *_typed_order_columns(),
+        )
+        .dropDuplicates(MESSAGE_KEY)
+        .where(F.col("_keep"))
+        .drop("_keep")
     )
-    return classified.select(
-        *ENVELOPE,
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        "reason",
-        *_typed_order_columns(),
-    ).dropDuplicates(MESSAGE_KEY)
 
 
 def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

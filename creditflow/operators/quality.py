@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.parsing import utc_date
-from creditflow.operators.orders import classify, valid_notifications
+from creditflow.operators.orders import classify
 from creditflow.sources.messages import MESSAGE_KEY, decode_payload
 
 
@@ -29,10 +29,18 @@ def duplicate_orders(messages: DataFrame) -> DataFrame:
     Raw texts are compared through their SHA-256 digest, so the shuffle moves
     32 bytes per message instead of the whole payload.
     """
-    valid = valid_notifications(classify(messages)).withColumn(
-        "_digest", F.unhex(F.sha2(F.col("value"), 256))
+    classified = classify(messages)
+    valid = F.col("is_notification") & F.col("reason").isNull()
+    per_message = (
+        classified.select(
+            *MESSAGE_KEY,
+            valid.alias("_valid"),
+            "order_id",
+            F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"),
+        )
+        .dropDuplicates(MESSAGE_KEY)
+        .where(F.col("_valid"))
     )
-    per_message = valid.select(*MESSAGE_KEY, "order_id", "_digest").dropDuplicates(MESSAGE_KEY)
     return (
         per_message.groupBy("order_id")
         .agg(

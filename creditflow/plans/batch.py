@@ -22,7 +22,7 @@ from creditflow.sources.messages import message_decode as _message_decode
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TB.read_table(spark, data_dir, TB.MESSAGES)
+    return TB.read_messages(spark, data_dir)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

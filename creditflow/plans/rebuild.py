@@ -47,7 +47,7 @@ def _judged_table(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     of decoding the raw log again, and a lost executor costs a re-read of
     this table, not a re-parse of the whole log.
     """
-    messages = TB.read_table(spark, data_dir, TB.MESSAGES)
+    messages = TB.read_messages(spark, data_dir)
     judged = O.judged_messages(messages)
     V.replace_table(spark, f"{root}/judged", judged)
     return V.read_current(spark, f"{root}/judged")
@@ -56,7 +56,7 @@ def _judged_table(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 def province_order_deltas(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rebuild the province order increments per ten-second batch; returns the stored rows."""
     root = _root(spark, out_root, "province_order_deltas", data_dir)
-    orders = DL.with_ten_second_batch(O.order_table(TB.read_table(spark, data_dir, TB.MESSAGES)))
+    orders = DL.with_ten_second_batch(O.order_table(TB.read_messages(spark, data_dir)))
     dictionary = D.province_dictionary(TB.read_table(spark, data_dir, TB.PROVINCE_LINES))
     delta_table.replace_all(spark, f"{root}/table", DL.province_order_deltas(orders, dictionary))
     return delta_table.read_all(spark, f"{root}/table", DL.PROVINCE_DELTA_SCHEMA)
@@ -65,7 +65,7 @@ def province_order_deltas(spark: SparkSession, data_dir: str, out_root: str | No
 def hourly_money_deltas(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rebuild the hourly revenue increments per ten-second batch; returns the stored rows."""
     root = _root(spark, out_root, "hourly_money_deltas", data_dir)
-    orders = DL.with_ten_second_batch(O.order_table(TB.read_table(spark, data_dir, TB.MESSAGES)))
+    orders = DL.with_ten_second_batch(O.order_table(TB.read_messages(spark, data_dir)))
     delta_table.replace_all(spark, f"{root}/table", DL.hourly_money_deltas(orders))
     return delta_table.read_all(spark, f"{root}/table", DL.HOURLY_DELTA_SCHEMA)
 
@@ -211,7 +211,7 @@ def counter_merge(spark: SparkSession, data_dir: str, store_root: str | None = N
     the store's ledger, so merging it again changes nothing.
     """
     store = _root(spark, store_root, "counter_store", data_dir)
-    messages = TB.read_table(spark, data_dir, TB.MESSAGES)
+    messages = TB.read_messages(spark, data_dir)
     counters = C.counter_table(O.order_table(messages))
     increments = counters.select(
         F.col("metric").alias("store_key"), F.col("bucket").alias("field"), "value"

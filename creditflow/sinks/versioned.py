@@ -111,3 +111,26 @@ def write_batch_partition(df: DataFrame, folder: str, batch_column: str = "batch
         .partitionBy(batch_column)
         .parquet(folder)
     )
+
+
+def write_version_once(spark: SparkSession, root: str, version: int, df: DataFrame) -> bool:
+    """Write ``df`` as version ``version`` unless that version is already committed.
+
+    Used where the version number is a batch id: a batch run again after a
+    restart finds its version committed and leaves it as it is, so readers
+    never see it half rewritten. Returns True when it wrote.
+    """
+    if any(n == version and ok for n, ok in versions(spark, root)):
+        return False
+    folder = version_path(root, version)
+    df.write.mode("overwrite").parquet(folder)
+    fs, _ = _fs(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(folder, COMMITTED))
+    fs.create(marker, True).close()
+    return True
+
+
+def latest_version_before(spark: SparkSession, root: str, version: int) -> int | None:
+    """Highest committed version strictly below ``version``."""
+    earlier = [n for n, ok in versions(spark, root) if ok and n < version]
+    return earlier[-1] if earlier else None

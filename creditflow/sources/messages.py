@@ -2,10 +2,10 @@
 
 A message is identified by ``(topic, msg_partition, msg_offset)``. The log may
 hold redeliveries, i.e. the same message repeated in full; every job counts a
-message once. Because copies are identical, any filter commutes with the
-de-duplication, so jobs filter and project first and de-duplicate the narrow
-rows that remain: the shuffle then moves tens of bytes per message instead of
-the whole payload.
+message once. Jobs derive every column they need in one projection, de-duplicate that
+narrow projection on the message key, and filter only afterwards: the
+shuffle moves tens of bytes per message instead of the whole payload, and
+no expression is evaluated twice.
 """
 
 from __future__ import annotations
@@ -59,8 +59,8 @@ _JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
 }
-# One object with nothing after it: rejects `{"a":1} tail` that the parser would accept.
-_SINGLE_OBJECT = r"^\s*\{[\s\S]*\}\s*$"
+# JSON white space, allowed around the object.
+_JSON_WS = " \t\n\r"
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +77,16 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     drop the raw ``value``.
     """
     parsed = F.from_json(F.col("value"), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    out = messages.withColumn("_payload", parsed)
+    # Parsing inside a one-element generator makes it a plan node of its own:
+    # filters on the decoded fields stay above it instead of being pushed into
+    # the scan with a second copy of the parser, so every value is parsed once.
+    out = messages.select("*", F.explode(F.array(parsed)).alias("_payload"))
+    # The parser stops after the first object; requiring the trimmed text to end
+    # with the closing brace rejects trailing text such as `{"a":1} tail`.
+    trimmed = F.btrim(F.col("value"), F.lit(_JSON_WS))
     is_object = (
-        F.col("value").rlike(_SINGLE_OBJECT)
+        F.startswith(trimmed, F.lit("{"))
+        & F.endswith(trimmed, F.lit("}"))
         & F.col("_payload").isNotNull()
         & F.col(f"_payload.{_CORRUPT}").isNull()
     )

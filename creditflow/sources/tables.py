@@ -17,3 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small log stored as a few large row groups would otherwise decode on a
+    few cores; a large log already yields many more partitions than cores and
+    is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored notification log, spread over the cluster's cores when it is small."""
+    return spread_small_input(read_table(spark, data_dir, MESSAGES))
