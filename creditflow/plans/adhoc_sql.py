@@ -44,7 +44,13 @@ def sql_service_counts(spark: SparkSession, messages: DataFrame) -> DataFrame:
 
 
 def json_log_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON-lines log with a schema inferred from the data (one full scan)."""
+    """Read a JSON-lines log with a schema inferred from the data (one full scan).
+
+    The log spells some field names in more than one case (``serviceName`` and
+    ``ServiceName``), so the ad-hoc session compares names case-sensitively;
+    otherwise inference would refuse the two as duplicates.
+    """
+    spark.conf.set("spark.sql.caseSensitive", "true")
     return spark.read.json(path)
 
 

@@ -375,6 +375,24 @@ DELTA_COMPACTION_SQL = _BASE + """
 SELECT province, day, orders, success_orders FROM pdo
 """
 
+# Daily totals over the messages a restart from group metrics-g1's saved positions consumes.
+RESUMED_DAILY_KPIS_SQL = _BASE + """
+SELECT day, count(*) AS orders, count(*) FILTER (WHERE is_success) AS success_orders,
+       CAST(sum(success_fee) AS DECIMAL(38,2)) AS success_amount,
+       CAST(sum(latency_s) AS BIGINT) AS total_latency_s
+FROM orders o
+LEFT JOIN (SELECT msg_partition, next_offset FROM offsets_typed
+           WHERE group_id = 'metrics-g1' AND topic = 'topup-notify') p
+  ON o.msg_partition = p.msg_partition
+WHERE o.topic = 'topup-notify' AND (p.next_offset IS NULL OR o.msg_offset >= p.next_offset)
+GROUP BY day
+"""
+
+# Every message value once, with no key.
+REPLAYED_VALUES_SQL = _BASE + """
+SELECT value, CAST(NULL AS VARCHAR) AS msg_key FROM msg
+"""
+
 # Statement per job name, for the test suite.
 BY_JOB = {
     "message_decode": MESSAGE_DECODE_SQL,
