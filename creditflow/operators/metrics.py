@@ -17,7 +17,6 @@ from creditflow.functions.parsing import (
     exact_div,
     percent_one_decimal,
     ratio,
-    truncated_seconds,
 )
 from creditflow.operators.enrich import with_province
 
@@ -153,11 +152,6 @@ def late_arrival_report(orders: DataFrame, threshold_s: int = 3600) -> DataFrame
     )
 
 
-def order_delay_seconds(orders: DataFrame) -> DataFrame:
-    """Seconds from request to arrival on the topic, per order."""
-    return orders.select("order_id", truncated_seconds("msg_ts", "request_ts").alias("delay_s"))
-
-
 # ------------------------------------------------------------------ provinces
 
 
@@ -284,3 +278,21 @@ def unknown_province_codes(orders: DataFrame, dictionary: DataFrame) -> DataFram
     by_code = orders.groupBy("province_code").agg(_orders())
     known = dictionary.select("province_code")
     return by_code.join(known, "province_code", "left_anti")
+
+
+def province_hourly_failure_rate(orders: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per province and request hour: orders, failed orders and the failed share.
+
+    A provincial gateway that starts failing shows up here as a share jump in
+    one province while the network-wide rate barely moves.
+    """
+    counts = _by_province(
+        orders, dictionary, ["hour"], {"orders": _orders(), "failed_orders": _failures()}
+    )
+    return counts.select(
+        "province",
+        "hour",
+        F.col("orders").cast("long").alias("orders"),
+        F.col("failed_orders").cast("long").alias("failed_orders"),
+        ratio("failed_orders", "orders").alias("failure_rate"),
+    )

@@ -146,6 +146,10 @@ def hourly_revenue_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.hourly_revenue_by_province(_orders(spark, data_dir), _dictionary(spark, data_dir))
 
 
+def province_hourly_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.province_hourly_failure_rate(_orders(spark, data_dir), _dictionary(spark, data_dir))
+
+
 def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.unknown_province_codes(_orders(spark, data_dir), _dictionary(spark, data_dir))
 

@@ -375,6 +375,12 @@ DELTA_COMPACTION_SQL = _BASE + """
 SELECT province, day, orders, success_orders FROM pdo
 """
 
+PROVINCE_HOURLY_FAILURE_RATE_SQL = _BASE + """
+SELECT province, hour, count(*) AS orders, count(*) FILTER (WHERE NOT is_success) AS failed_orders,
+       CAST(count(*) FILTER (WHERE NOT is_success) AS DOUBLE) / count(*) AS failure_rate
+FROM named GROUP BY province, hour
+"""
+
 # Daily totals over the messages a restart from group metrics-g1's saved positions consumes.
 RESUMED_DAILY_KPIS_SQL = _BASE + """
 SELECT day, count(*) AS orders, count(*) FILTER (WHERE is_success) AS success_orders,
@@ -433,6 +439,7 @@ BY_JOB = {
     "counter_table": COUNTER_TABLE_SQL,
     "counter_merge": COUNTER_MERGE_SQL,
     "goods_revenue_counters": GOODS_REVENUE_COUNTERS_SQL,
+    "province_hourly_failure_rate": PROVINCE_HOURLY_FAILURE_RATE_SQL,
     "province_order_deltas": PROVINCE_ORDER_DELTAS_SQL,
     "hourly_money_deltas": HOURLY_MONEY_DELTAS_SQL,
     "top10_snapshot": PROVINCE_TOP10_SQL,

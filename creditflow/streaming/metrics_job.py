@@ -19,6 +19,7 @@ there is no watermark and no state is ever dropped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,23 +118,25 @@ class MetricsBatchWriter:
         orders = orders.withColumn("batch_id", bid)
         # The dictionary file is read again for every batch, so edits take effect.
         dictionary = D.province_dictionary(self.dictionary_lines())
-
-        delta_table.write_batch(spark, out.quarantine, rejects.withColumn("batch_id", bid))
-        counters = C.counter_table(orders).withColumn("batch_id", bid)
-        delta_table.write_batch(spark, out.counters, counters)
         province = DL.province_order_deltas(orders, dictionary)
-        delta_table.write_batch(spark, out.province_deltas, province)
-        delta_table.write_batch(spark, out.hourly_deltas, DL.hourly_money_deltas(orders))
 
-        previous = V.latest_version_before(spark, out.totals, batch_id)
-        parts = [province.select(*TOTALS_SCHEMA.names)]
-        if previous is not None:
-            parts.append(spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, previous)))
-        running = parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0])
-        totals = DL.compact_province_deltas(running)
-        V.write_version_once(spark, out.totals, batch_id, totals.coalesce(1))
-        current = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, batch_id))
-        V.write_version_once(spark, out.snapshot, batch_id, rank_top10_pairs(current).coalesce(1))
+        def ranking() -> None:
+            delta_table.write_batch(spark, out.province_deltas, province)
+            self._write_totals_and_snapshot(province, batch_id)
+
+        # The quarantine write fills the batch cache; the other outputs are then
+        # independent reads of it, whose Spark jobs run side by side.
+        delta_table.write_batch(spark, out.quarantine, rejects.withColumn("batch_id", bid))
+        steps = [
+            lambda: delta_table.write_batch(
+                spark, out.counters, C.counter_table(orders).withColumn("batch_id", bid)
+            ),
+            lambda: delta_table.write_batch(spark, out.hourly_deltas, DL.hourly_money_deltas(orders)),
+            ranking,
+        ]
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for done in [pool.submit(step) for step in steps]:
+                done.result()
 
         # Positions go last: a batch counts as consumed only after its outputs.
         positions = (
@@ -150,6 +153,23 @@ class MetricsBatchWriter:
         )
         delta_table.write_batch(spark, out.offsets, positions)
 
+    def _write_totals_and_snapshot(self, province: DataFrame, batch_id: int) -> None:
+        """Cumulative (province, day) totals after this batch, and the top 10 over them.
+
+        The totals of batch N are those of the last earlier batch plus batch N's
+        increments, so a replayed batch derives the same totals again.
+        """
+        spark, out = self.spark, self.out
+        previous = V.latest_version_before(spark, out.totals, batch_id)
+        running = province.select(*TOTALS_SCHEMA.names)
+        if previous is not None:
+            earlier = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, previous))
+            running = earlier.unionByName(running)
+        totals = DL.compact_province_deltas(running)
+        V.write_version_once(spark, out.totals, batch_id, totals.coalesce(1))
+        current = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, batch_id))
+        V.write_version_once(spark, out.snapshot, batch_id, rank_top10_pairs(current).coalesce(1))
+
 
 def start_metrics_stream(
     spark: SparkSession,
