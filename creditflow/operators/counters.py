@@ -37,31 +37,31 @@ def minute_rollup(orders: DataFrame) -> DataFrame:
 
 
 def counters_from_minutes(minutes: DataFrame) -> DataFrame:
-    """``metric, bucket, value`` rows from a minute rollup; buckets without contribution omitted."""
-    day = minutes.groupBy(F.substring("minute", 1, 8).alias("bucket")).agg(
-        F.sum("orders").alias(DAY_ORDERS),
-        F.sum("success_orders").alias(DAY_SUCCESSES),
-        F.sum("success_amount").alias(DAY_AMOUNT),
-        F.sum("latency_s").alias(DAY_SECONDS),
-    )
-    day_rows = day.unpivot(
-        "bucket",
-        [F.col(c).cast(VALUE).alias(c) for c in (DAY_ORDERS, DAY_SUCCESSES, DAY_AMOUNT, DAY_SECONDS)],
-        "metric",
-        "value",
-    )
-    minute_rows = minutes.select(
-        F.lit(MINUTE_ORDERS).alias("metric"),
-        F.col("minute").alias("bucket"),
-        F.col("orders").cast(VALUE).alias("value"),
-    )
-    hour_rows = (
-        minutes.groupBy(F.substring("minute", 1, 10).alias("bucket"))
-        .agg(F.sum("failed_orders").alias("value"))
-        .where(F.col("value") > 0)
-        .select(F.lit(HOUR_FAILURES).alias("metric"), "bucket", F.col("value").cast(VALUE).alias("value"))
+    """``metric, bucket, value`` rows from a minute rollup; buckets without contribution omitted.
+
+    Each minute row is expanded into its six contributions (to its day, its
+    hour and itself) and one aggregation sums them, so the plan stays a single
+    line: the minute rollup is computed once, not once per bucket size.
+    """
+    day = F.substring("minute", 1, 8)
+    hour = F.substring("minute", 1, 10)
+
+    def item(metric: str, bucket, value) -> F.Column:
+        return F.struct(
+            F.lit(metric).alias("metric"), bucket.alias("bucket"), value.cast(VALUE).alias("value")
+        )
+
+    items = F.array(
+        item(DAY_ORDERS, day, F.col("orders")),
+        item(DAY_SUCCESSES, day, F.col("success_orders")),
+        item(DAY_AMOUNT, day, F.col("success_amount")),
+        item(DAY_SECONDS, day, F.col("latency_s")),
+        item(MINUTE_ORDERS, F.col("minute"), F.col("orders")),
+        # Minutes without failures add no failure bucket.
+        item(HOUR_FAILURES, hour, F.when(F.col("failed_orders") > 0, F.col("failed_orders"))),
     )
-    return day_rows.select("metric", "bucket", "value").unionByName(minute_rows).unionByName(hour_rows)
+    contributions = minutes.select(F.explode(items).alias("c")).select("c.*").where(F.col("value").isNotNull())
+    return contributions.groupBy("metric", "bucket").agg(F.sum("value").cast(VALUE).alias("value"))
 
 
 def counter_table(orders: DataFrame) -> DataFrame:

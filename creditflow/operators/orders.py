@@ -17,7 +17,7 @@ from creditflow.functions.parsing import (
     parse_decimal,
     truncated_seconds,
 )
-from creditflow.sources.messages import ENVELOPE, MESSAGE_KEY, decode_payload
+from creditflow.sources.messages import ENVELOPE, MESSAGE_KEY, decode_payload, first_copies
 
 # Reject reasons, in the order the checks run; the first failing one wins.
 MALFORMED_JSON = "malformed_json"
@@ -103,7 +103,7 @@ def order_rejects(messages: DataFrame) -> DataFrame:
     return (
         classify(messages)
         .select(*ENVELOPE, F.when(rejected, F.col("value")).alias("value"), "reason")
-        .dropDuplicates(MESSAGE_KEY)
+        .transform(first_copies)
         .where(F.col("reason").isNotNull())
     )
 
@@ -148,7 +148,7 @@ def order_table(messages: DataFrame) -> DataFrame:
     classified = classify(messages)
     valid = F.col("is_notification") & F.col("reason").isNull()
     rows = classified.select(*ENVELOPE, valid.alias("_valid"), *_typed_order_columns())
-    return rows.dropDuplicates(MESSAGE_KEY).where(F.col("_valid")).drop("_valid")
+    return first_copies(rows).where(F.col("_valid")).drop("_valid")
 
 
 def recharge_orders(messages: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def judged_messages(messages: DataFrame) -> DataFrame:
             "reason",
             *_typed_order_columns(),
         )
-        .dropDuplicates(MESSAGE_KEY)
+        .transform(first_copies)
         .where(F.col("_keep"))
         .drop("_keep")
     )

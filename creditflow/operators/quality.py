@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.parsing import utc_date
 from creditflow.operators.orders import classify
-from creditflow.sources.messages import MESSAGE_KEY, decode_payload
+from creditflow.sources.messages import MESSAGE_KEY, decode_payload, first_copies
 
 
 def service_daily_counts(messages: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def service_daily_counts(messages: DataFrame) -> DataFrame:
     rows = (
         decode_payload(messages)
         .select(*MESSAGE_KEY, utc_date("msg_ts").alias("day"), "service_name")
-        .dropDuplicates(MESSAGE_KEY)
+        .transform(first_copies)
     )
     return rows.groupBy("day", "service_name").agg(F.count(F.lit(1)).alias("messages"))
 
@@ -38,7 +38,7 @@ def duplicate_orders(messages: DataFrame) -> DataFrame:
             "order_id",
             F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"),
         )
-        .dropDuplicates(MESSAGE_KEY)
+        .transform(first_copies)
         .where(F.col("_valid"))
     )
     return (

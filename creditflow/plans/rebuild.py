@@ -8,6 +8,8 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,14 +115,23 @@ def metrics_backfill(spark: SparkSession, data_dir: str, out_root: str | None =
     orders = DL.with_ten_second_batch(orders)
     dictionary = D.province_dictionary(TB.read_table(spark, data_dir, TB.PROVINCE_LINES))
 
-    V.replace_table(spark, f"{root}/quarantine", rejects)
-    delta_table.replace_all(
-        spark, f"{root}/province_order_deltas", DL.province_order_deltas(orders, dictionary)
-    )
-    delta_table.replace_all(spark, f"{root}/hourly_money_deltas", DL.hourly_money_deltas(orders))
-    province = delta_table.read_all(spark, f"{root}/province_order_deltas", DL.PROVINCE_DELTA_SCHEMA)
-    V.replace_table(spark, f"{root}/top10_snapshot", DL.top10_from_deltas(province))
-    V.replace_table(spark, f"{root}/counters", C.counter_table(orders))
+    def ranking() -> None:
+        delta_table.replace_all(
+            spark, f"{root}/province_order_deltas", DL.province_order_deltas(orders, dictionary)
+        )
+        province = delta_table.read_all(spark, f"{root}/province_order_deltas", DL.PROVINCE_DELTA_SCHEMA)
+        V.replace_table(spark, f"{root}/top10_snapshot", DL.top10_from_deltas(province))
+
+    # Every output reads the judged table; their Spark jobs run side by side.
+    steps = [
+        lambda: V.replace_table(spark, f"{root}/quarantine", rejects),
+        lambda: delta_table.replace_all(spark, f"{root}/hourly_money_deltas", DL.hourly_money_deltas(orders)),
+        lambda: V.replace_table(spark, f"{root}/counters", C.counter_table(orders)),
+        ranking,
+    ]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            done.result()
     return V.read_current(spark, f"{root}/counters")
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.sources.messages import MESSAGE_KEY
+from creditflow.sources.messages import first_copies
 
 
 def distinct_log(messages: DataFrame) -> DataFrame:
     """Each message once: copies share their (topic, partition, offset)."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return first_copies(messages)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

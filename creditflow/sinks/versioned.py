@@ -113,6 +113,12 @@ def write_batch_partition(df: DataFrame, folder: str, batch_column: str = "batch
     )
 
 
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    fs, _ = _fs(spark, root)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(version_path(root, version), COMMITTED))
+    return bool(fs.exists(marker))
+
+
 def write_version_once(spark: SparkSession, root: str, version: int, df: DataFrame) -> bool:
     """Write ``df`` as version ``version`` unless that version is already committed.
 
@@ -120,7 +126,7 @@ def write_version_once(spark: SparkSession, root: str, version: int, df: DataFra
     restart finds its version committed and leaves it as it is, so readers
     never see it half rewritten. Returns True when it wrote.
     """
-    if any(n == version and ok for n, ok in versions(spark, root)):
+    if is_committed(spark, root, version):
         return False
     folder = version_path(root, version)
     df.write.mode("overwrite").parquet(folder)
@@ -131,6 +137,19 @@ def write_version_once(spark: SparkSession, root: str, version: int, df: DataFra
 
 
 def latest_version_before(spark: SparkSession, root: str, version: int) -> int | None:
-    """Highest committed version strictly below ``version``."""
+    """Highest committed version strictly below ``version``.
+
+    Batch ids follow each other, so the previous id is checked first with one
+    lookup; the folder is listed only when it is missing.
+    """
+    if version > 0 and is_committed(spark, root, version - 1):
+        return version - 1
     earlier = [n for n, ok in versions(spark, root) if ok and n < version]
     return earlier[-1] if earlier else None
+
+
+def drop_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete one version folder. Callers pass only versions they wrote themselves in this run."""
+    fs, p = _fs(spark, version_path(root, version))
+    if fs.exists(p):
+        fs.delete(p, True)

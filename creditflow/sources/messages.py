@@ -10,7 +10,7 @@ no expression is evaluated twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,10 +103,23 @@ def message_decode(messages: DataFrame) -> DataFrame:
     return (
         decode_payload(messages)
         .select(*ENVELOPE, "is_object", *DECODED_COLUMNS)
-        .dropDuplicates(MESSAGE_KEY)
+        .transform(first_copies)
     )
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Keep one row per message key; redelivered copies are identical, so any one will do.
+
+    The rows are hash-partitioned on the key and numbered within it: one
+    shuffle and one sort on the receiving side, with no map-side sort, since
+    copies are too rare for map-side combining to pay. A filter applied to
+    the result on other columns stays above the numbering instead of being
+    pushed below it with its expressions computed twice.
+    """
+    w = Window.partitionBy(*MESSAGE_KEY).orderBy(*MESSAGE_KEY)
+    return rows.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def distinct_messages(messages: DataFrame, *columns: str) -> DataFrame:
     """Narrow projection of each message once (copies share their key)."""
-    return messages.select(*MESSAGE_KEY, *columns).dropDuplicates(MESSAGE_KEY)
+    return first_copies(messages.select(*MESSAGE_KEY, *columns))

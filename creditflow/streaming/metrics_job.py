@@ -34,6 +34,7 @@ from creditflow.sinks import delta_table
 from creditflow.sinks import versioned as V
 from creditflow.sources import dictionary as D
 from creditflow.sources.offsets import tp_key
+from creditflow.sources.tables import spread_small_input
 
 COUNTER_DELTA_SCHEMA = T.StructType(
     [
@@ -74,6 +75,11 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
+# Versions of the running totals and the snapshot kept behind the newest, for readers
+# still on an older one.
+KEEP_VERSIONS = 3
+
+
 class Outputs:
     """Folders of the job's outputs under one root."""
 
@@ -103,9 +109,12 @@ class MetricsBatchWriter:
         self.out = outputs
         self.dictionary_lines = dictionary_lines
         self.group_id = group_id
+        # Versions of the totals and the snapshot written by this writer in this
+        # run; all but the newest few are deleted as the stream advances.
+        self._written: dict[str, list[int]] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = O.judged_messages(batch).persist()
+        judged = O.judged_messages(spread_small_input(batch)).persist()
         try:
             self._write(judged, batch_id)
         finally:
@@ -166,9 +175,17 @@ class MetricsBatchWriter:
             earlier = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, previous))
             running = earlier.unionByName(running)
         totals = DL.compact_province_deltas(running)
-        V.write_version_once(spark, out.totals, batch_id, totals.coalesce(1))
+        self._write_version(out.totals, batch_id, totals.coalesce(1))
         current = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, batch_id))
-        V.write_version_once(spark, out.snapshot, batch_id, rank_top10_pairs(current).coalesce(1))
+        self._write_version(out.snapshot, batch_id, rank_top10_pairs(current).coalesce(1))
+
+    def _write_version(self, root: str, batch_id: int, df: DataFrame) -> None:
+        """Commit a batch's version once; drop this run's versions beyond the newest few."""
+        written = self._written.setdefault(root, [])
+        if V.write_version_once(self.spark, root, batch_id, df):
+            written.append(batch_id)
+        while len(written) > KEEP_VERSIONS:
+            V.drop_version(self.spark, root, written.pop(0))
 
 
 def start_metrics_stream(
