@@ -71,11 +71,13 @@ def classify(messages: DataFrame) -> DataFrame:
     """
     decoded = decode_payload(messages)
     notif = F.coalesce(is_notification(F.col("service_name")), F.lit(False))
-    typed = (
-        decoded.withColumn("is_notification", notif)
-        .withColumn("fee", parse_decimal("charge_fee"))
-        .withColumn("request_ts", parse_compact_ts("request_id"))
-        .withColumn("notify_ts", parse_compact_ts("notify_time"))
+    typed = decoded.withColumns(
+        {
+            "is_notification": notif,
+            "fee": parse_decimal("charge_fee"),
+            "request_ts": parse_compact_ts("request_id"),
+            "notify_ts": parse_compact_ts("notify_time"),
+        }
     )
     reason = (
         F.when(~F.col("is_object"), F.lit(MALFORMED_JSON))
@@ -90,7 +92,7 @@ def classify(messages: DataFrame) -> DataFrame:
             F.lit(BAD_TIMESTAMP),
         )
     )
-    return typed.withColumn("reason", reason)
+    return typed.withColumns({"reason": reason})
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:

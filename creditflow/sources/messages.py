@@ -90,11 +90,10 @@ def decode_payload(messages: DataFrame) -> DataFrame:
         & F.col("_payload").isNotNull()
         & F.col(f"_payload.{_CORRUPT}").isNull()
     )
-    out = out.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
-    for field, name in PAYLOAD_FIELDS:
-        out = out.withColumn(
-            name, F.when(F.col("is_object"), F.col("_payload").getField(field))
-        )
+    out = out.withColumns({"is_object": F.coalesce(is_object, F.lit(False))})
+    out = out.withColumns(
+        {name: F.when(F.col("is_object"), F.col("_payload").getField(field)) for field, name in PAYLOAD_FIELDS}
+    )
     return out.drop("_payload")
 
 

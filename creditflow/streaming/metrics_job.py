@@ -129,10 +129,6 @@ class MetricsBatchWriter:
         dictionary = D.province_dictionary(self.dictionary_lines())
         province = DL.province_order_deltas(orders, dictionary)
 
-        def ranking() -> None:
-            delta_table.write_batch(spark, out.province_deltas, province)
-            self._write_totals_and_snapshot(province, batch_id)
-
         # The quarantine write fills the batch cache; the other outputs are then
         # independent reads of it, whose Spark jobs run side by side.
         delta_table.write_batch(spark, out.quarantine, rejects.withColumn("batch_id", bid))
@@ -141,7 +137,8 @@ class MetricsBatchWriter:
                 spark, out.counters, C.counter_table(orders).withColumn("batch_id", bid)
             ),
             lambda: delta_table.write_batch(spark, out.hourly_deltas, DL.hourly_money_deltas(orders)),
-            ranking,
+            lambda: delta_table.write_batch(spark, out.province_deltas, province),
+            lambda: self._write_totals_and_snapshot(province, batch_id),
         ]
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             for done in [pool.submit(step) for step in steps]:
@@ -175,9 +172,9 @@ class MetricsBatchWriter:
             earlier = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, previous))
             running = earlier.unionByName(running)
         totals = DL.compact_province_deltas(running)
+        # Both are small; the snapshot ranks the same totals instead of reading them back.
         self._write_version(out.totals, batch_id, totals.coalesce(1))
-        current = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, batch_id))
-        self._write_version(out.snapshot, batch_id, rank_top10_pairs(current).coalesce(1))
+        self._write_version(out.snapshot, batch_id, rank_top10_pairs(totals).coalesce(1))
 
     def _write_version(self, root: str, batch_id: int, df: DataFrame) -> None:
         """Commit a batch's version once; drop this run's versions beyond the newest few."""
