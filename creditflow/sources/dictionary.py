@@ -22,9 +22,20 @@ def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain text dictionary file as ``(line_no, line)`` rows, numbered from 1."""
-    lines = spark.read.text(path)
-    numbered = lines.rdd.zipWithIndex().map(lambda t: (int(t[1]) + 1, t[0][0]))
-    return spark.createDataFrame(numbered, "line_no int, line string")
+    return read_numbered_lines(spark, path).select(F.col("line_no").cast("int"), "line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``(line_no, line)``, numbered from 1 in file order.
+
+    Spark's text reader drops a byte-order mark at the very start of a file,
+    so a code on the first line reads without it (the stored dictionary table
+    keeps the mark as part of that code). The numbering is distributed: each partition's size is counted first, and
+    every partition then numbers its own lines from its starting offset.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
+    return spark.createDataFrame(numbered, "line_no long, line string")
 
 
 def _tokens(line: Column) -> Column:

@@ -10,7 +10,7 @@ no expression is evaluated twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,14 +109,13 @@ def message_decode(messages: DataFrame) -> DataFrame:
 def first_copies(rows: DataFrame) -> DataFrame:
     """Keep one row per message key; redelivered copies are identical, so any one will do.
 
-    The rows are hash-partitioned on the key and numbered within it: one
-    shuffle and one sort on the receiving side, with no map-side sort, since
-    copies are too rare for map-side combining to pay. A filter applied to
-    the result on other columns stays above the numbering instead of being
-    pushed below it with its expressions computed twice.
+    This is a hash aggregation on the key with a map-side partial step: if one
+    message were redelivered so often that its copies made up a large share of
+    the log, each task would collapse its copies before the shuffle, so no
+    single task receives them all. A filter applied to the result stays above
+    the aggregation, so expressions below it are computed once.
     """
-    w = Window.partitionBy(*MESSAGE_KEY).orderBy(*MESSAGE_KEY)
-    return rows.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    return rows.dropDuplicates(MESSAGE_KEY)
 
 
 def distinct_messages(messages: DataFrame, *columns: str) -> DataFrame:

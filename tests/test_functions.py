@@ -92,3 +92,32 @@ def test_saved_offsets_parse_topic_with_hyphens(spark):
 @pytest.mark.parametrize("value, expected", [("3.187725e+04", 31877.25), (" 12 ", 12.0), ("NaN", None), ("1,5", None)])
 def test_parse_finite_double(spark, value, expected):
     assert one_col(spark, [value], P.parse_finite_double) == [expected]
+
+
+def test_text_files_are_numbered_in_order(spark, scratch_dir):
+    from creditflow.operators import sales as S2
+    from creditflow.sources.dictionary import read_dictionary_text, read_numbered_lines
+
+    # A made-up dictionary file with a byte-order mark and a carriage return.
+    path = f"{scratch_dir}/city.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("﻿100 North\n200\tSouth\r\n\n100 Norte\n")
+    lines = read_dictionary_text(spark, path)
+    # The file reader drops the byte-order mark and splits at "\n", keeping the "\r".
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [
+        (1, "100 North"), (2, "200\tSouth\r"), (3, ""), (4, "100 Norte")]
+    names = dict(tuple(r)[:2] for r in D.province_dictionary(lines).collect())
+    assert names == {"200": "South", "100": "Norte"}
+    sales = f"{scratch_dir}/goods.txt"
+    with open(sales, "w", encoding="utf-8") as f:
+        f.write("u1 t phone 1 2.50\nu2 t phone 1 1.25\n")
+    revenue = S2.goods_revenue(read_numbered_lines(spark, sales)).collect()
+    assert [tuple(r) for r in revenue] == [("phone", Decimal("3.75"))]
+
+
+def test_print_result_shows_rows(spark, capsys):
+    from creditflow.sinks.console import print_result
+
+    print_result(spark.createDataFrame([("a", 1)], "k string, n int"))
+    out = capsys.readouterr().out.splitlines()
+    assert [line.replace(" ", "") for line in out if line.startswith("|")] == ["|k|n|", "|a|1|"]
