@@ -55,6 +55,34 @@ def _judged_table(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return V.read_current(spark, f"{root}/judged")
 
 
+def order_rejects(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Replace the quarantine table with every rejected message and its reason; returns it."""
+    root = _root(spark, out_root, "quarantine", data_dir)
+    V.replace_table(spark, f"{root}/table", O.order_rejects(TB.read_messages(spark, data_dir)))
+    return V.read_current(spark, f"{root}/table")
+
+
+def offset_progress(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, group_id: str = "metrics-g1"
+) -> DataFrame:
+    """Next offset of every topic partition of the log, stored under ``group_id``; returns them.
+
+    The store keeps text values under ``topic-partition`` keys, the form saved
+    positions take; a new version replaces the group's previous entries.
+    """
+    store = _root(spark, store_root, "offset_store", data_dir)
+    progress = OFF.offset_progress(TB.read_messages(spark, data_dir))
+    entries = progress.select(
+        F.lit(group_id).alias("group_id"), "tp_key", F.col("next_offset").cast("string").alias("next_offset")
+    )
+    current = V.read_current(spark, store)
+    if current is not None:
+        entries = current.where(F.col("group_id") != group_id).unionByName(entries)
+    V.replace_table(spark, store, entries)
+    stored = OFF.saved_offset_read(V.read_current(spark, store)).where(F.col("group_id") == group_id)
+    return stored.select("topic", "msg_partition", "next_offset").withColumn("tp_key", OFF.tp_key())
+
+
 def province_order_deltas(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rebuild the province order increments per ten-second batch; returns the stored rows."""
     root = _root(spark, out_root, "province_order_deltas", data_dir)

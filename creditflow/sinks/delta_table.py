@@ -13,8 +13,6 @@ new ones in one step.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,17 +32,26 @@ def write_batch(spark: SparkSession, root: str, rows: DataFrame, batch_column: s
     V.write_batch_partition(rows, f"{folder}/batches", batch_column)
 
 
-def read_all(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every row of the current version (base and batches), or an empty frame."""
+def read_all(spark: SparkSession, root: str, schema: T.StructType, batch_column: str = "batch_id") -> DataFrame:
+    """Every row of the current version, or an empty frame.
+
+    Rows written for a batch id under ``batches`` take the place of the rows of
+    the same batch id in ``base``, so rewriting one batch after a rebuild
+    replaces that batch's rows instead of adding to them.
+    """
     folder = V.current_path(spark, root)
-    parts: list[DataFrame] = []
+    parts: dict[str, DataFrame] = {}
     if folder is not None:
         fs, _ = V._fs(spark, folder)
         jvm = spark.sparkContext._jvm
         for sub in ("base", "batches"):
             p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{sub}")
             if fs.exists(p):
-                parts.append(spark.read.schema(schema).parquet(f"{folder}/{sub}"))
+                parts[sub] = spark.read.schema(schema).parquet(f"{folder}/{sub}")
     if not parts:
         return spark.createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    if len(parts) == 1:
+        return next(iter(parts.values()))
+    rewritten = parts["batches"].select(batch_column).distinct()
+    kept = parts["base"].join(rewritten, batch_column, "left_anti")
+    return kept.unionByName(parts["batches"])

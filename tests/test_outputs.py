@@ -57,3 +57,24 @@ def test_readers_see_only_committed_versions(spark, scratch_dir):
     assert V.read_current(spark, root).count() == 3
     V.replace_table(spark, root, spark.range(5))
     assert V.current_version(spark, root) == 2 and V.read_current(spark, root).count() == 5
+
+
+def test_rewriting_a_batch_after_a_rebuild_replaces_its_rows(spark, scratch_dir):
+    root = f"{scratch_dir}/rebuilt"
+    base = spark.createDataFrame([(1, "A", "d", 5, 5), (2, "A", "d", 3, 1)], PROVINCE_DELTA_SCHEMA)
+    delta_table.replace_all(spark, root, base)
+    again = spark.createDataFrame([(2, "A", "d", 4, 2)], PROVINCE_DELTA_SCHEMA)
+    delta_table.write_batch(spark, root, again)
+    rows = sorted(tuple(r) for r in delta_table.read_all(spark, root, PROVINCE_DELTA_SCHEMA).collect())
+    assert rows == [(1, "A", "d", 5, 5), (2, "A", "d", 4, 2)]
+
+
+def test_offset_progress_is_stored_under_the_group(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    store = f"{scratch_dir}/offsets"
+    first = _rows(rebuild.offset_progress(spark, data, store, "g1"))
+    rebuild.offset_progress(spark, data, store, "g2")
+    stored = V.read_current(spark, store)
+    assert sorted(r.group_id for r in stored.select("group_id").distinct().collect()) == ["g1", "g2"]
+    assert _rows(rebuild.offset_progress(spark, data, store, "g1")) == first
+    assert stored.count() == 2 * len(first)
