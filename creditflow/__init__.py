@@ -1,0 +1 @@
+"""creditflow: batch and streaming analytics for phone-credit top-up logs on Apache Spark."""

@@ -15,11 +15,6 @@ _WS = r"\s"
 _TRAILING_WS = r"\s+$"
 
 
-def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stored dictionary file as ``(line_no, line)`` rows (Parquet)."""
-    return spark.read.parquet(path)
-
-
 def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain text dictionary file as ``(line_no, line)`` rows, numbered from 1."""
     return read_numbered_lines(spark, path).select(F.col("line_no").cast("int"), "line")

@@ -63,11 +63,6 @@ _JSON_OPTIONS = {
 _JSON_WS = " \t\n\r"
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a stored message log (Parquet with the envelope columns)."""
-    return spark.read.parquet(path)
-
-
 def decode_payload(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and the eight payload fields as text.
 

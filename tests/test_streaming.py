@@ -60,6 +60,10 @@ def test_metrics_stream_equals_batch(spark, log_dir, scratch_dir):
     assert deltas.select("batch_id").distinct().count() == 4
     summed = deltas.groupBy("province", "day").agg(F.sum("orders").alias("orders"))
     _same(summed, M.province_daily_orders(orders, dictionary).select("province", "day", "orders"))
+    hourly = MJ.read_hourly_deltas(spark, f"{scratch_dir}/out").groupBy("hour").agg(
+        F.sum("success_orders").alias("success_orders"), F.sum("success_amount").alias("success_amount")
+    )
+    _same(hourly, M.hourly_revenue(orders))
     positions = MJ.read_positions(spark, f"{scratch_dir}/out").select("topic", "msg_partition", "next_offset")
     ends = messages.groupBy("topic", "msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     _same(positions, ends)
@@ -130,3 +134,15 @@ def test_resume_reads_only_unread_offsets(spark, scratch_dir):
     kept = unread_messages(source, group_positions(saved, "g1", "top-ups"))
     got = sorted((r.msg_partition, r.msg_offset) for r in kept.collect())
     assert got == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
+
+
+def test_kafka_starting_offsets_from_positions(spark):
+    from creditflow.streaming.source import kafka_starting_offsets
+
+    positions = spark.createDataFrame(
+        [("top-ups", 0, 12), ("top-ups", 1, 7)], "topic string, msg_partition int, next_offset long"
+    )
+    assert kafka_starting_offsets(positions) in (
+        '{"top-ups": {"0": 12, "1": 7}}',
+        '{"top-ups": {"1": 7, "0": 12}}',
+    )
