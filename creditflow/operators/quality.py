@@ -5,7 +5,7 @@ None of these change what the metrics count; they explain the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.parsing import utc_date
@@ -54,3 +54,25 @@ def duplicate_orders(messages: DataFrame) -> DataFrame:
 def reject_reason_counts(rejects: DataFrame) -> DataFrame:
     """Quarantined messages per reason (``rejects`` holds each message once)."""
     return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def reject_samples(rejects: DataFrame, per_reason: int = 5, salt_buckets: int = 64) -> DataFrame:
+    """The first ``per_reason`` quarantined messages of each reason, in log order, for triage.
+
+    One reason can hold most rejects, so the top-k runs in two steps: each
+    reason is split into ``salt_buckets`` sub-groups by a hash of the message
+    key and every sub-group keeps its own first ``per_reason`` rows; the final
+    ranking per reason then sees at most ``salt_buckets * per_reason`` rows.
+    The result is exact: a row among the first k of its reason is among the
+    first k of its sub-group.
+    """
+    order = [F.col(c).asc() for c in MESSAGE_KEY]
+    salted = rejects.withColumn("_salt", F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(salt_buckets)))
+    within = Window.partitionBy("reason", "_salt").orderBy(*order)
+    candidates = salted.withColumn("_n", F.row_number().over(within)).where(F.col("_n") <= per_reason)
+    overall = Window.partitionBy("reason").orderBy(*order)
+    return (
+        candidates.withColumn("sample", F.row_number().over(overall).cast("int"))
+        .where(F.col("sample") <= per_reason)
+        .select("reason", "sample", *MESSAGE_KEY, "msg_ts", "value")
+    )

@@ -169,6 +169,10 @@ def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.reject_reason_counts(O.order_rejects(_messages(spark, data_dir)))
 
 
+def reject_samples(spark: SparkSession, data_dir: str, per_reason: int = 5) -> DataFrame:
+    return Q.reject_samples(O.order_rejects(_messages(spark, data_dir)), per_reason)
+
+
 # ---------------------------------------------------------------- ad-hoc SQL
 
 

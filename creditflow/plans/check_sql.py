@@ -381,6 +381,15 @@ SELECT province, hour, count(*) AS orders, count(*) FILTER (WHERE NOT is_success
 FROM named GROUP BY province, hour
 """
 
+REJECT_SAMPLES_SQL = _BASE + """
+SELECT reason, sample, topic, msg_partition, msg_offset, msg_ts, value FROM (
+  SELECT reason, CAST(row_number() OVER (PARTITION BY reason ORDER BY topic, msg_partition, msg_offset)
+                      AS INTEGER) AS sample,
+         topic, msg_partition, msg_offset, msg_ts, value
+  FROM judged WHERE reason IS NOT NULL)
+WHERE sample <= 5
+"""
+
 # Daily totals over the messages a restart from group metrics-g1's saved positions consumes.
 RESUMED_DAILY_KPIS_SQL = _BASE + """
 SELECT day, count(*) AS orders, count(*) FILTER (WHERE is_success) AS success_orders,
@@ -440,6 +449,7 @@ BY_JOB = {
     "counter_merge": COUNTER_MERGE_SQL,
     "goods_revenue_counters": GOODS_REVENUE_COUNTERS_SQL,
     "province_hourly_failure_rate": PROVINCE_HOURLY_FAILURE_RATE_SQL,
+    "reject_samples": REJECT_SAMPLES_SQL,
     "province_order_deltas": PROVINCE_ORDER_DELTAS_SQL,
     "hourly_money_deltas": HOURLY_MONEY_DELTAS_SQL,
     "top10_snapshot": PROVINCE_TOP10_SQL,

@@ -257,3 +257,23 @@ def read_daily_kpis(spark: SparkSession, out_root: str) -> DataFrame:
         F.col(C.DAY_AMOUNT).cast("decimal(38,2)").alias("success_amount"),
         F.col(C.DAY_SECONDS).cast("long").alias("total_latency_s"),
     )
+
+
+def start_quarantine_stream(
+    source: DataFrame, out_root: str, available_now: bool = False, batch_interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Route rejected messages to the quarantine as they arrive, keyed by batch id.
+
+    Validation never raises: a bad message becomes a quarantine row and the
+    rest of its batch is unaffected. Rewriting a batch replaces its rows.
+    """
+    out = Outputs(out_root)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rejects = O.order_rejects(spread_small_input(batch))
+        rows = rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        delta_table.write_batch(batch.sparkSession, out.quarantine, rows)
+
+    w = source.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out.root}/_quarantine_checkpoint")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=batch_interval)
+    return w.start()

@@ -63,3 +63,27 @@ def test_sql_oracle_tables_are_registered(data_root):
     con = duckdb.connect()
     n = con.sql(f"SELECT count(*) FROM read_parquet('{data_root}/sf0.001/recharge_messages.parquet')").fetchall()
     assert n[0][0] > 0
+
+
+def test_a_message_redelivered_very_often_is_collapsed_before_the_shuffle(spark):
+    import datetime as dt
+    import json
+
+    from creditflow.operators import quality as Q
+
+    # Made-up log: one notification repeated as a third of all rows, plus distinct ones.
+    value = json.dumps({"serviceName": "reChargeNotifyReq", "orderId": "hot", "bussinessRst": "0000",
+                        "chargefee": "10", "interFacRst": "0", "requestId": "20260501000000000",
+                        "receiveNotifyTime": "20260501000001000", "provinceCode": "1"})
+    ts = dt.datetime(2026, 5, 1)
+    rows = [("t", 0, 0, ts, None, value)] * 2000
+    rows += [("t", 1, i, ts, None, value.replace('"hot"', f'"o{i}"')) for i in range(4000)]
+    messages = spark.createDataFrame(
+        rows, "topic string, msg_partition int, msg_offset long, msg_ts timestamp, msg_key string, value string"
+    ).repartition(8)
+    kpis = M.daily_kpis(O.order_table(messages))
+    assert [(r.orders, r.success_orders) for r in kpis.collect()] == [(4001, 4001)]
+    plan = kpis._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first" in plan
+    samples = Q.reject_samples(O.order_rejects(messages))
+    assert samples.count() == 0
