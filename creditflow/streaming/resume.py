@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from creditflow.operators.enrich import small_enough_to_broadcast
 from creditflow.sources.offsets import saved_offset_read
 
-# Position tables up to this many partitions are shipped to every task.
-BROADCAST_MAX_PARTITIONS = 1_000_000
 
 
 def group_positions(saved: DataFrame, group_id: str, topic: str) -> DataFrame:
@@ -33,7 +31,7 @@ def unread_messages(source: DataFrame, positions: DataFrame) -> DataFrame:
     partition) join the source as a static side.
     """
     pos = positions.select("topic", "msg_partition", F.col("_resume_at"))
-    if small_enough_to_broadcast(pos, BROADCAST_MAX_PARTITIONS):
+    if small_enough_to_broadcast(pos):
         pos = F.broadcast(pos)
     joined = source.join(pos, ["topic", "msg_partition"], "left")
     keep = F.col("_resume_at").isNull() | (F.col("msg_offset") >= F.col("_resume_at"))
