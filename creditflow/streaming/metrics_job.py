@@ -277,3 +277,20 @@ def start_quarantine_stream(
     w = source.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out.root}/_quarantine_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=batch_interval)
     return w.start()
+
+
+def compact_counters(spark: SparkSession, out_root: str) -> DataFrame:
+    """Fold the counter increments of all batches into one row per (metric, bucket).
+
+    The folded rows keep the newest batch id they cover and replace the table
+    in one step, so readers see the same totals before and after. Run it while
+    the stream is stopped: a batch committed during compaction would land in
+    the version being replaced.
+    """
+    root = Outputs(out_root).counters
+    deltas = delta_table.read_all(spark, root, COUNTER_DELTA_SCHEMA)
+    folded = deltas.groupBy("metric", "bucket").agg(
+        F.max("batch_id").alias("batch_id"), F.sum("value").cast("decimal(38,2)").alias("value")
+    )
+    delta_table.replace_all(spark, root, folded.select(*COUNTER_DELTA_SCHEMA.names))
+    return read_counters(spark, out_root)

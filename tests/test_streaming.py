@@ -64,6 +64,9 @@ def test_metrics_stream_equals_batch(spark, log_dir, scratch_dir):
         F.sum("success_orders").alias("success_orders"), F.sum("success_amount").alias("success_amount")
     )
     _same(hourly, M.hourly_revenue(orders))
+    snapshots = [n for n, ok in MJ.V.versions(spark, f"{scratch_dir}/out/top10_snapshot") if ok]
+    assert snapshots == [1, 2, 3]
+    _same(MJ.compact_counters(spark, f"{scratch_dir}/out"), C.counter_table(orders))
     positions = MJ.read_positions(spark, f"{scratch_dir}/out").select("topic", "msg_partition", "next_offset")
     ends = messages.groupBy("topic", "msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     _same(positions, ends)
