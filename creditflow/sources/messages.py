@@ -10,7 +10,7 @@ no expression is evaluated twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,9 +89,32 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     out = out.withColumns(
         {name: F.when(F.col("is_object"), F.col("_payload").getField(field)) for field, name in PAYLOAD_FIELDS}
     )
+    # Integers keep their digits through the parser; only fractional or exponent
+    # numbers are rewritten, and of the eight fields only the fee holds those.
+    out = out.withColumns({"charge_fee": _as_written("chargefee", F.col("charge_fee"))})
     return out.drop("_payload")
 
 
+def _as_written(field: str, parsed: Column) -> Column:
+    """The text of a bare JSON number as written, where the parser normalized it.
+
+    The parser renders a bare floating-point number in canonical form (``1e2``
+    becomes ``100.0``, ``1.50`` becomes ``1.5``). For such fields the token after
+    the key's last occurrence in the raw text is taken instead, but only when
+    it is a number equal to the parsed one, so an occurrence inside a nested
+    object or a string never replaces the value. Only values that look like
+    normalized floats pay for the lookup.
+    """
+    key = f'"{field}":'
+    looks_float = (F.instr(parsed, ".") > 0) | (F.instr(parsed, "E") > 0)
+    # Only the rare float-looking values reach this branch, so the raw text is
+    # scanned for them alone. Without the key the token is empty and fails the check.
+    after = F.substring_index(F.col("value"), key, -1).substr(F.lit(1), F.lit(64))
+    token = F.regexp_extract(after, r"^[ \t\n\r]*(-?[0-9][0-9.eE+-]*)", 1)
+    checked = F.when(token.try_cast("double") == parsed.try_cast("double"), token)
+    return F.when(looks_float, F.coalesce(checked, parsed)).otherwise(parsed)
+
+
 def message_decode(messages: DataFrame) -> DataFrame:
     """One row per distinct message: envelope, ``is_object`` and the eight fields."""
     return (

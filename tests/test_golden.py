@@ -164,3 +164,30 @@ def test_reject_reasons(spark):
     assert orders["b8"].fee == Decimal("1.01") and orders["b8"].is_success is False
     counts = dict(rows_of(Q.reject_reason_counts(O.order_rejects(messages)), "reason", "messages"))
     assert counts == {"malformed_json": 6, "missing_field": 3, "bad_fee": 3, "bad_timestamp": 2}
+
+
+def test_numbers_keep_their_text(spark):
+    from creditflow.sources.messages import message_decode
+
+    # Made-up payloads with bare numbers in several spellings.
+    values = [
+        '{"serviceName":"x","chargefee":1.50,"provinceCode":431}',
+        '{"serviceName":"x","chargefee": 1e2}',
+        '{"serviceName":"x","chargefee":"1.50"}',
+        '{"serviceName":"x","orderId":{"chargefee":9.90},"chargefee":50.0}',
+        '{"serviceName":"x","retMsg":"say \\"chargefee\\":7.0","chargefee":2.50}',
+        '{"serviceName":"x","chargefee":true,"requestId":[1, 2.50]}',
+    ]
+    rows = [("t", 0, i, None, None, v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(
+        rows, "topic string, msg_partition int, msg_offset long, msg_ts timestamp, msg_key string, value string"
+    )
+    got = {r.msg_offset: (r.charge_fee, r.province_code, r.request_id) for r in message_decode(messages).collect()}
+    assert got == {
+        0: ("1.50", "431", None),
+        1: ("1e2", None, None),
+        2: ("1.50", None, None),
+        3: ("50.0", None, None),
+        4: ("2.50", None, None),
+        5: ("true", None, "[1,2.5]"),
+    }
