@@ -2,8 +2,9 @@
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``
 (readable by every executor and surviving the loss of any of them), or to the
-folder set with ``SparkContext.setCheckpointDir``. The setting is read from
-the session; jobs never invent a machine-local folder.
+folder set with ``SparkContext.setCheckpointDir``; failing both, under the
+session's warehouse folder. The setting is read from the session; jobs never
+invent a machine-local folder.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
