@@ -87,3 +87,23 @@ def test_a_message_redelivered_very_often_is_collapsed_before_the_shuffle(spark)
     assert "partial_first" in plan
     samples = Q.reject_samples(O.order_rejects(messages))
     assert samples.count() == 0
+
+
+def test_enrichment_without_broadcast_gives_the_same_rows(spark, data_root):
+    from creditflow.operators.enrich import with_province
+    from creditflow.sources.dictionary import province_dictionary
+
+    data = f"{data_root}/sf0.001"
+    orders = O.order_table(TB.read_table(spark, data, TB.MESSAGES)).select("msg_offset", "province_code")
+    dictionary = province_dictionary(TB.read_table(spark, data, TB.PROVINCE_LINES))
+    broadcast = sorted(map(tuple, with_province(orders, dictionary).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = with_province(orders, dictionary, max_broadcast_bytes=0)
+        rows = sorted(map(tuple, shuffled.collect()))
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == broadcast
+    assert "Broadcast" not in plan
