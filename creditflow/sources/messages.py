@@ -127,7 +127,8 @@ def message_decode(messages: DataFrame) -> DataFrame:
 def first_copies(rows: DataFrame) -> DataFrame:
     """Keep one row per message key; redelivered copies are identical, so any one will do.
 
-    This is a hash aggregation on the key with a map-side partial step: if one
+    This is an aggregation on the key with a map-side partial step (sort-based
+    when string columns are carried, so it spills rather than fails): if one
     message were redelivered so often that its copies made up a large share of
     the log, each task would collapse its copies before the shuffle, so no
     single task receives them all. A filter applied to the result stays above
