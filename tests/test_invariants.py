@@ -58,3 +58,19 @@ def test_every_message_is_an_order_another_service_or_a_reject(log):
     rejects = O.order_rejects(messages).count()
     distinct = messages.select(*MESSAGE_KEY).distinct().count()
     assert distinct == orders.count() + others + rejects
+
+
+def test_late_arrival_report_matches_brute_force(log):
+    _, orders, _ = log
+    threshold = 120
+    rows = orders.select(
+        "day", F.unix_millis("msg_ts").alias("m"), F.unix_millis("request_ts").alias("r")
+    ).collect()
+    want = {}
+    for row in rows:
+        delay = row.m - row.r
+        n, late, worst = want.get(row.day, (0, 0, None))
+        worst = delay if worst is None else max(worst, delay)
+        want[row.day] = (n + 1, late + (delay > threshold * 1000), worst)
+    got = {r.day: (r.orders, r.late_orders, r.max_delay_s) for r in M.late_arrival_report(orders, threshold).collect()}
+    assert got == {d: (n, late, int(worst / 1000)) for d, (n, late, worst) in want.items()}
