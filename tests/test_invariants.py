@@ -74,3 +74,17 @@ def test_late_arrival_report_matches_brute_force(log):
         want[row.day] = (n + 1, late + (delay > threshold * 1000), worst)
     got = {r.day: (r.orders, r.late_orders, r.max_delay_s) for r in M.late_arrival_report(orders, threshold).collect()}
     assert got == {d: (n, late, int(worst / 1000)) for d, (n, late, worst) in want.items()}
+
+
+def test_peak_minute_matches_brute_force(log):
+    _, orders, _ = log
+    counts = {}
+    for row in orders.select("minute").collect():
+        counts[row.minute] = counts.get(row.minute, 0) + 1
+    want = {}
+    for minute, n in sorted(counts.items()):
+        day = minute[:8]
+        if day not in want or n > want[day][1]:
+            want[day] = (minute, n)
+    got = {r.day: (r.minute, r.orders) for r in M.peak_minute_per_day(orders).collect()}
+    assert got == want
