@@ -88,3 +88,14 @@ def test_peak_minute_matches_brute_force(log):
             want[day] = (minute, n)
     got = {r.day: (r.minute, r.orders) for r in M.peak_minute_per_day(orders).collect()}
     assert got == want
+
+
+def test_top10_per_day_matches_brute_force(log):
+    _, orders, dictionary = log
+    daily = [(r.day, r.province, r.orders) for r in M.province_daily_orders(orders, dictionary).collect()]
+    want = set()
+    for day in {d for d, _, _ in daily}:
+        ranked = sorted((row for row in daily if row[0] == day), key=lambda row: (-row[2], row[1]))
+        want |= {(day, i + 1, p, n) for i, (_, p, n) in enumerate(ranked[:10])}
+    got = {(r.day, r.rank, r.province, r.orders) for r in M.province_top10_per_day(orders, dictionary).collect()}
+    assert got == want
