@@ -78,3 +78,15 @@ def test_offset_progress_is_stored_under_the_group(spark, data_root, scratch_dir
     assert sorted(r.group_id for r in stored.select("group_id").distinct().collect()) == ["g1", "g2"]
     assert _rows(rebuild.offset_progress(spark, data, store, "g1")) == first
     assert stored.count() == 2 * len(first)
+
+
+def test_merge_rules_for_stored_values(spark):
+    from creditflow.operators.counters import merge_counters
+
+    # Made-up store entries and increments.
+    stored = spark.createDataFrame(
+        [("a", "1.5e1"), ("b", "abc"), ("c", " 2 "), ("d", "Infinity")], "store_key string, value string"
+    )
+    increments = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("e", 3.5)], "store_key string, value double")
+    got = dict(tuple(r) for r in merge_counters(stored, increments, ["store_key"]).collect())
+    assert got == {"a": 16.0, "b": None, "c": 2.0, "d": None, "e": 3.5}
