@@ -12,11 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.llm.contamination import find_passages
+from creditflow.llm.near_duplicates import near_duplicates
 from creditflow.llm.packing import pack_documents
+from creditflow.llm.personal_data import find_personal_data, learn_contexts
 from creditflow.llm.quality import judge_quality
 from creditflow.llm.sharding import even_tree, place_documents
 from creditflow.llm.token_files import read_token_files, write_token_files
 from creditflow.llm.token_lengths import context_totals, length_histogram
+from creditflow.llm.toxicity import ToxicityModel, learn_toxicity, with_toxicity
 from creditflow.session import job_root
 from creditflow.sources.tables import read_table
 
@@ -51,6 +55,56 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document, edited copies included."""
+    return find_passages(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles, copies included."""
+    folder = scratch_folder(spark, "near_duplicates")
+    return near_duplicates(documents(spark, data_dir), folder, size=3, similarity=0.85)
+
+
+def _remainder(doc_id: str, folds: int):
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Learned from labelled documents outside the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(_remainder("doc_id", 5) != 0)
+    return learn_toxicity(documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that hasn't seen the held-out ones."""
+    texts = documents(spark, data_dir).select("doc_id", "text")
+    scored = with_toxicity(texts, toxicity_model(spark, data_dir))
+    held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = documents(spark, data_dir)
+    found = find_personal_data(docs, learn_contexts(docs, scratch_folder(spark, "contexts")))
+    kinds = ("email", "ip", "card", "phone")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_format = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in kinds),
+        F.sha2(listed(by_format), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows of 1,024 tokens over all documents, one row per piece."""
     pieces = pack_documents(documents(spark, data_dir), tokenizer_file(BYTE_VOCABULARY), window=1024, end_id=0)
