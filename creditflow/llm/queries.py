@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.llm.contamination import find_passages
+from creditflow.llm.language_model import score_corpus
 from creditflow.llm.near_duplicates import near_duplicates
 from creditflow.llm.packing import pack_documents
 from creditflow.llm.personal_data import find_personal_data, learn_contexts
@@ -66,6 +67,16 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir), folder, size=3, similarity=0.85)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document, learned from nine tenths of them."""
+    learn = "crc32(cast(cast(doc_id as string) as binary)) % 10 != 0"
+    scores = score_corpus(documents(spark, data_dir), learn, scratch_folder(spark, "word_sums"))
+    held_out = F.coalesce(_remainder("doc_id", 10) == 0, F.lit(False))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def _remainder(doc_id: str, folds: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
