@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
+from collections.abc import Iterator
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words that a worker remembers; beyond this, it keeps those of its latest texts.
@@ -19,8 +20,8 @@ BATCH_CHARS = 1 << 20
 
 _UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: Latin letters, then at most one mark: two pieces for any tokenizer that splits letters from marks.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Latin letters, then marks: two pieces for any tokenizer that splits letters from marks.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 class _ByteSymbols(dict):
@@ -42,7 +43,6 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._first: dict[str, bytes] = {}
         self._next: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {"": b""}
         self._symbols = _ByteSymbols()
@@ -50,27 +50,33 @@ class TextEncoder:
         self._lower = "a" in tokens[0]
         self._space = self._symbols[32] if tokens[0].startswith(self._symbols[32]) else ""
 
-    def _piece(self, piece: str, lead: str) -> bytes:
-        ids = self._pieces.get(lead + piece)
+    def _piece(self, symbols: str) -> bytes:
+        ids = self._pieces.get(symbols)
         if ids is None:
-            symbols = lead + piece.translate(self._symbols)
-            ids = np.array([t.id for t in self._tokenizer.model.tokenize(symbols)], "<u4").tobytes()
-            self._pieces[lead + piece] = ids
+            tokens = self._tokenizer.model.tokenize(symbols)
+            ids = self._pieces[symbols] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words that follow a space."""
-        other = []
-        for word in words - self._next.keys():
-            if plain := _PLAIN.fullmatch(word):
-                letters, mark = plain.groups()
-                self._next[word] = self._piece(letters.lower() if self._lower else letters, self._space) + self._piece(mark, "")
+    def _words(self, words: list[str], lead: str) -> Iterator[bytes]:
+        """The ids of words that follow ``lead``: a space or nothing."""
+        space = self._space if lead else ""
+        for word in words:
+            plain = _PLAIN.fullmatch(word)
+            if not plain or not word:
+                yield from self._encoded([lead + word])
+                continue
+            letters, marks = plain.groups()
+            if letters:
+                if self._lower:
+                    letters = letters.lower()
+                if not letters.isascii():
+                    letters = letters.translate(self._symbols)
+                yield self._piece(space + letters) + self._piece(marks)
             else:
-                other.append(word)
-        self._next.update(zip(other, self._encoded([" " + w for w in other]), strict=True))
+                yield self._piece(space + marks)
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null."""
@@ -89,8 +95,9 @@ class TextEncoder:
             if len(self._next) > REMEMBERED:
                 self._next = {w: self._next[w] for w in here if w in self._next}
                 self._pieces = {"": b""}
-            self._learn(here)
-            firsts = self._encoded([words[0] for words in split])
+            new = list(here - self._next.keys())
+            self._next.update(zip(new, self._words(new, " "), strict=True))
+            firsts = self._words([words[0] for words in split], "")
             lookup = self._next.__getitem__
             out += [first + b"".join(map(lookup, words[1:])) for first, words in zip(firsts, split, strict=True)]
             at = end
