@@ -23,6 +23,8 @@ from creditflow.llm.words import chunks, mix, read_words, runs
 
 POSITIONS = 128
 BANDS, ROWS = 25, 5
+#: Stars around each bucket in the later rounds.
+CENTRES = 3
 #: Documents compared with the centre of a star in one go; larger stars are split.
 STAR_PART = 200
 
@@ -183,21 +185,29 @@ def near_duplicates(
         .select(F.col("doc_id").alias("member"), F.explode("buckets").alias("bucket"))
         .distinct()
     )
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(buckets.join(shared, "bucket"), "buckets")
+    # A document in many full buckets resembles many others, as the original of edited copies does.
+    fullness = buckets.groupBy("member").agg(F.sum("n").alias("fullness"))
+    buckets = stored(buckets.join(fullness, "member"), "ranked")
+    # Texts are read once; as a merge join, whose cost grows with the texts alone.
+    rows = stored(rows.join(fullness.select(F.col("member").alias("doc_id")).hint("merge"), "doc_id", "left_semi"), "texts")
     roots = spark.createDataFrame([], "node long, root long")
-    links = spark.createDataFrame([], "a long, b long")
     tried = spark.createDataFrame([], "centre long, member long")
     for step in range(1000):
         grouped = buckets.join(roots, buckets.member == roots.node, "left").select(
-            "bucket", "member", F.coalesce("root", "member").alias("group")
+            "bucket", "member", "fullness", F.coalesce("root", "member").alias("group")
         )
-        # Four ways to choose centres, so that a group doesn't hang on one member.
-        order = F.xxhash64("member", F.pmod("bucket", F.lit(4)), F.lit(step))
+        if step:
+            orders = [F.xxhash64("member", F.lit(CENTRES * step + k)) for k in range(CENTRES)]
+        else:
+            orders = [F.struct(-F.col("fullness"), "member")]
+        chosen = F.array(*(F.min_by(F.struct("member", "group"), order) for order in orders))
         centres = (
             grouped.groupBy("bucket")
-            .agg(F.min_by(F.struct("member", "group"), order).alias("c"), F.min("group").alias("low"), F.max("group").alias("high"))
+            .agg(F.array_distinct(chosen).alias("centres"), F.min("group").alias("low"), F.max("group").alias("high"))
             .where("low < high")
+            .select("bucket", F.explode("centres").alias("c"))
             .select("bucket", F.col("c.member").alias("centre"), F.col("c.group").alias("centre_group"))
         )
         pairs = grouped.join(centres, "bucket").where("group != centre_group").select("centre", "member").distinct()
@@ -205,11 +215,14 @@ def near_duplicates(
         both_ways = pairs.select(F.col("member").alias("centre"), F.col("centre").alias("member")).where("centre > member")
         pairs = pairs.join(both_ways, ["centre", "member"], "left_anti").join(tried, ["centre", "member"], "left_anti")
         pairs = stored(pairs, f"pairs{step}")
+        # A bucket whose members are all linked stays so, and one of two members has been compared in full.
+        still_mixed = centres.select("bucket").distinct()
+        buckets = stored(buckets.where("n > 2").join(still_mixed, "bucket", "left_semi"), f"mixed{step}")
         found = stored(_confirmed(rows, pairs, size, similarity), f"links{step}")
         if found.isEmpty():
             break
-        links, tried = links.unionAll(found), tried.unionAll(pairs)
-        roots = connected(links, f"{folder}/components{step}")
+        tried = tried.unionAll(pairs)
+        roots = connected(roots.select("node", "root").toDF("a", "b").unionAll(found), f"{folder}/components{step}")
     return (
         sketches.join(classes, "content", "left")
         .join(roots, F.col("member") == F.col("node"), "left")
