@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +68,7 @@ def _gram_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, part in chunks(batch.column(0), 8 << 20):
+            for _, part in chunks(batch.column(0), 4 << 20):
                 new, n = np.unique(grams(*symbols(part), ORDER), return_counts=True)
                 keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
@@ -160,9 +160,11 @@ def _packed_words(rows: DataFrame, shards: int) -> DataFrame:
     """For each task and shard: its words, how often learning texts hold each, and which documents hold them."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             learn = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for at, part in chunks(batch.column(1), 16 << 20):
+            for at, part in chunks(batch.column(1), 4 << 20):
+                block += 1
                 words = read_words(part)
                 doc = np.repeat(np.arange(len(part)), np.diff(words.bounds))
                 order = np.lexsort((words.hashes, words.hashes % np.uint64(shards)))
@@ -178,6 +180,7 @@ def _packed_words(rows: DataFrame, shards: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict(
                         {
                             "shard": pa.array([int(shard)], pa.int32()),
+                            "block": pa.array([block], pa.int64()),
                             "ids": pa.array([ids], pa.list_(pa.int64())),
                             "learn": pa.array([teach]),
                             "words": pa.array([hashes[first[a:b]].tobytes()]),
@@ -186,7 +189,7 @@ def _packed_words(rows: DataFrame, shards: int) -> DataFrame:
                         }
                     )
 
-    return rows.mapInArrow(pack, "shard int, ids array<long>, learn binary, words binary, sizes binary, docs binary")
+    return rows.mapInArrow(pack, "shard int, block long, ids array<long>, learn binary, words binary, sizes binary, docs binary")
 
 
 def _shard_sums(group: pa.Table) -> pa.Table:
@@ -206,15 +209,23 @@ def _shard_sums(group: pa.Table) -> pa.Table:
         at += len(own)
         n = len(row["ids"])
         sums, known = np.bincount(docs, np.log10(counts + 0.1), n), np.bincount(docs, counts > 0, n)
-        some = np.flatnonzero(np.bincount(docs, minlength=n))
-        out.append((pa.array(row["ids"], pa.int64()).take(pa.array(some)), sums[some], known[some]))
-    column = [pa.concat_arrays([o[0] for o in out]), np.concatenate([o[1] for o in out]), np.concatenate([o[2] for o in out])]
-    distinct = np.zeros(len(column[0]), np.int64)
-    distinct[0] = (total > 0).sum()
-    return pa.table([column[0], pa.array(column[1]), pa.array(column[2].astype(np.int64)), pa.array(distinct)], _SUMS)
+        out.append({"block": row["block"], "ids": row["ids"], "sums": sums.tobytes(), "known": known.tobytes(), "distinct": 0})
+    out[0]["distinct"] = int((total > 0).sum())
+    return pa.Table.from_pylist(out, _SHARD_SUMS)
 
 
-_SUMS = ["doc_id", "base", "n_known", "distinct"]
+_SHARD_SUMS = pa.schema(
+    [("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sums", pa.binary()), ("known", pa.binary()), ("distinct", pa.int64())]
+)
+
+
+def _block_sums(group: pa.Table) -> pa.Table:
+    """Add up what the shards returned for the documents of one block."""
+    sums, known = (sum(np.frombuffer(x, np.float64) for x in group[c].to_pylist()) for c in ("sums", "known"))
+    ids = pa.array(group["ids"][0].as_py(), pa.int64())
+    distinct = np.zeros(len(ids), np.int64)
+    distinct[0] = sum(group["distinct"].to_pylist())
+    return pa.table([ids, pa.array(sums), pa.array(known.astype(np.int64)), pa.array(distinct)], ["doc_id", "base", "n_known", "distinct"])
 
 
 def score_corpus(
@@ -235,9 +246,10 @@ def score_corpus(
         F.coalesce(F.expr(learn), F.lit(False)).alias("learn"),
     )
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sums = _packed_words(rows, shards).groupBy("shard").applyInArrow(
-        _shard_sums, "doc_id long, base double, n_known long, distinct long"
+    by_shard = _packed_words(rows, shards).groupBy("shard").applyInArrow(
+        _shard_sums, "block long, ids array<long>, sums binary, known binary, distinct long"
     )
+    sums = by_shard.groupBy("block").applyInArrow(_block_sums, "doc_id long, base double, n_known long, distinct long")
     sums.write.mode("overwrite").parquet(folder)
     sums = spark.read.parquet(folder)
 
@@ -250,7 +262,7 @@ def score_corpus(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in chunks(batch.column(1), 8 << 20):
+            for at, part in chunks(batch.column(1), 4 << 20):
                 sizes = np.diff(read_words(part).bounds) + 1
                 yield pa.RecordBatch.from_arrays(
                     [
