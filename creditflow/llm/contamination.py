@@ -128,6 +128,8 @@ class PassageIndex:
 
     def search(self, texts: pa.Array) -> Iterator[Match]:
         """The best match of each (text, item) pair, places in characters."""
+        if not self.parts:
+            return
         data, offsets = joined_bytes(texts)
         folded = _FOLD[data]
         values = grams(folded)
