@@ -47,16 +47,19 @@ def json_log_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON-lines log with a schema inferred from the data (one full scan).
 
     The log spells some field names in more than one case (``serviceName`` and
-    ``ServiceName``), so the ad-hoc session compares names case-sensitively;
-    otherwise inference would refuse the two as duplicates.
+    ``ServiceName``), so a session of its own compares names case-sensitively;
+    otherwise inference would refuse the two as duplicates. The caller's session
+    keeps its settings.
     """
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    return spark.read.json(path)
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own.read.json(path)
 
 
 def json_log_sql(
     spark: SparkSession, path: str, statement: str, view: str = "t", args: dict | None = None
 ) -> DataFrame:
     """Load a JSON-lines log, register it as ``view`` and run ``statement`` on it."""
-    json_log_scan(spark, path).createOrReplaceTempView(view)
-    return spark.sql(statement, args=args)
+    log = json_log_scan(spark, path)
+    log.createOrReplaceTempView(view)
+    return log.sparkSession.sql(statement, args=args)

@@ -118,17 +118,19 @@ def delta_compaction(spark: SparkSession, data_dir: str, out_root: str | None =
 def compact_deltas(spark: SparkSession, table_root: str, deltas: DataFrame) -> DataFrame:
     """Replace a province delta table by its per-(province, day) sums.
 
-    Compacted rows keep the newest ``batch_id`` they cover, so sums over the
-    table are unchanged.
+    The newest batch keeps its own rows, since it may be written again; older
+    ones are folded under an id that no batch has. Sums over the table are
+    unchanged. Returns one row per (province, day).
     """
-    compacted = deltas.groupBy("province", "day").agg(
-        F.max("batch_id").alias("batch_id"),
+    compacted = delta_table.with_old_batches_folded(deltas).groupBy("province", "day", "batch_id").agg(
         F.sum("orders").cast("long").alias("orders"),
         F.sum("success_orders").cast("long").alias("success_orders"),
     )
     delta_table.replace_all(spark, table_root, compacted.select(*DL.PROVINCE_DELTA_SCHEMA.names))
     stored = delta_table.read_all(spark, table_root, DL.PROVINCE_DELTA_SCHEMA)
-    return stored.select("province", "day", "orders", "success_orders")
+    return stored.groupBy("province", "day").agg(
+        F.sum("orders").alias("orders"), F.sum("success_orders").alias("success_orders")
+    )
 
 
 def metrics_backfill(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -176,13 +178,10 @@ def _log_identity(messages: DataFrame) -> DataFrame:
 
 
 def _goods_identity(lines: DataFrame) -> DataFrame:
-    """One-row frame with a stable id of a sales log: its line-number range and size."""
+    """One-row frame with a stable id of a sales log: sums of hashes over its lines, in any order."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), "line_no", "line").cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
     return lines.agg(
-        F.sha2(
-            F.concat_ws(":", F.lit("goods"), F.min("line_no").cast("string"),
-                        F.max("line_no").cast("string"), F.count(F.lit(1)).cast("string")),
-            256,
-        ).alias("log_id")
+        F.sha2(F.concat_ws(":", F.lit("goods"), F.count(F.lit(1)).cast("string"), *sums), 256).alias("log_id")
     )
 
 

@@ -20,7 +20,6 @@ def log_replay_publish(
     landing: str | None = None,
     topic: str = DEFAULT_REPLAY_TOPIC,
     bootstrap_servers: str | None = None,
-    files: int = 8,
 ) -> DataFrame:
     """Publish every message value once, unchanged and without a key, to ``topic``.
 
@@ -36,5 +35,5 @@ def log_replay_publish(
         )
     # A fresh folder per run by default: publishing twice would send every record twice.
     folder = landing or job_root(spark, "replay", dataset_tag(data_dir), topic, uuid.uuid4().hex)
-    publish_to_landing(messages, folder, files=files, topic=topic)
+    publish_to_landing(messages, folder, topic=topic)
     return spark.read.parquet(folder).where(F.col("topic") == topic).select("value", "msg_key")

@@ -14,6 +14,7 @@ new ones in one step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditflow.sinks import versioned as V
@@ -26,10 +27,20 @@ def replace_all(spark: SparkSession, root: str, rows: DataFrame) -> int:
     )
 
 
-def write_batch(spark: SparkSession, root: str, rows: DataFrame, batch_column: str = "batch_id") -> None:
-    """Add or replace one batch's rows in the current version."""
+#: Stands for all batches that a compaction has folded together.
+FOLDED = -1
+
+
+def write_batch(spark: SparkSession, root: str, rows: DataFrame, batch_id: int, batch_column: str = "batch_id") -> None:
+    """Add or replace one batch's rows in the current version; no rows replace them as well."""
     folder = V.ensure_version(spark, root)
-    V.write_batch_partition(rows, f"{folder}/batches", batch_column)
+    rows.drop(batch_column).write.mode("overwrite").parquet(f"{folder}/batches/{batch_column}={batch_id}")
+
+
+def with_old_batches_folded(rows: DataFrame, batch_column: str = "batch_id") -> DataFrame:
+    """Put all batches but the newest under ``FOLDED``."""
+    newest = rows.agg(F.max(batch_column)).first()[0]
+    return rows.withColumn(batch_column, F.when(F.col(batch_column) == newest, newest).otherwise(FOLDED).cast("long"))
 
 
 def read_all(spark: SparkSession, root: str, schema: T.StructType, batch_column: str = "batch_id") -> DataFrame:
@@ -41,17 +52,21 @@ def read_all(spark: SparkSession, root: str, schema: T.StructType, batch_column:
     """
     folder = V.current_path(spark, root)
     parts: dict[str, DataFrame] = {}
+    rewritten: list[int] = []
     if folder is not None:
         fs, _ = V._fs(spark, folder)
         jvm = spark.sparkContext._jvm
         for sub in ("base", "batches"):
             p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{sub}")
             if fs.exists(p):
-                parts[sub] = spark.read.schema(schema).parquet(f"{folder}/{sub}")
+                parts[sub] = spark.read.schema(schema).parquet(f"{folder}/{sub}").select(*schema.names)
+                if sub == "batches":
+                    names = [s.getPath().getName() for s in fs.listStatus(p)]
+                    rewritten = [int(n.split("=")[1]) for n in names if n.startswith(f"{batch_column}=")]
     if not parts:
         return spark.createDataFrame([], schema)
     if len(parts) == 1:
         return next(iter(parts.values()))
-    rewritten = parts["batches"].select(batch_column).distinct()
-    kept = parts["base"].join(rewritten, batch_column, "left_anti")
+    # A batch rewritten without rows still replaces its old ones.
+    kept = parts["base"].where(~F.col(batch_column).isin(rewritten))
     return kept.unionByName(parts["batches"])

@@ -109,7 +109,7 @@ def _as_written(field: str, parsed: Column) -> Column:
     looks_float = (F.instr(parsed, ".") > 0) | (F.instr(parsed, "E") > 0)
     # Only the rare float-looking values reach this branch, so the raw text is
     # scanned for them alone. Without the key the token is empty and fails the check.
-    after = F.substring_index(F.col("value"), key, -1).substr(F.lit(1), F.lit(64))
+    after = F.substring_index(F.col("value"), key, -1)
     token = F.regexp_extract(after, r"^[ \t\n\r]*(-?[0-9][0-9.eE+-]*)", 1)
     checked = F.when(token.try_cast("double") == parsed.try_cast("double"), token)
     return F.when(looks_float, F.coalesce(checked, parsed)).otherwise(parsed)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TP_KEY = r"^(.*)-([0-9]+)$"
-_DIGITS = r"^[0-9]+$"
+_TP_KEY = r"(?s)^(.*)-([0-9]+)\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def tp_key(topic: str = "topic", partition: str = "msg_partition"):
@@ -22,15 +22,15 @@ def tp_key(topic: str = "topic", partition: str = "msg_partition"):
 def saved_offset_read(saved: DataFrame) -> DataFrame:
     """Typed ``group_id, topic, msg_partition, next_offset``; malformed entries skipped."""
     ok = F.col("tp_key").rlike(_TP_KEY) & F.col("next_offset").rlike(_DIGITS)
-    typed = saved.where(ok).select(
+    typed = saved.where(ok).dropDuplicates(["group_id", "tp_key"]).select(
         "group_id",
         F.regexp_extract("tp_key", _TP_KEY, 1).alias("topic"),
         F.regexp_extract("tp_key", _TP_KEY, 2).try_cast("int").alias("msg_partition"),
         F.col("next_offset").try_cast("long").alias("next_offset"),
     )
     # Entries equal in (group_id, tp_key) are copies; keep one.
-    return typed.where(F.col("msg_partition").isNotNull() & F.col("next_offset").isNotNull()).dropDuplicates(
-        ["group_id", "topic", "msg_partition"]
+    return typed.where(F.col("msg_partition").isNotNull() & F.col("next_offset").isNotNull()).drop(
+        "tp_key"
     )
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.sources.messages import MESSAGE_KEY
-
 MESSAGES = "recharge_messages"
 PROVINCE_LINES = "province_lines"
 GOODS_LINES = "goods_lines"
@@ -21,21 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a small message log over the cluster's cores, hash-partitioned on the message key.
-
-    A small log stored as a few large row groups would otherwise decode on a
-    few cores. Partitioning on the key also places the copies of a message
-    together, so the de-duplication that follows needs no shuffle of its own.
-    A large log already yields many more partitions than cores and is left
-    as it is, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *MESSAGE_KEY)
-    return df
-
-
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored notification log, spread over the cluster's cores when it is small."""
-    return spread_small_input(read_table(spark, data_dir, MESSAGES))
+    """The stored notification log."""
+    return read_table(spark, data_dir, MESSAGES)

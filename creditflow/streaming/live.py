@@ -26,11 +26,16 @@ from creditflow.operators.enrich import with_province
 from creditflow.operators.metrics import MONEY, rank_top10_pairs
 from creditflow.sinks import versioned as V
 from creditflow.sources.dictionary import province_dictionary
+from creditflow.sources.messages import MESSAGE_KEY
 
 
 def stream_orders(source: DataFrame) -> DataFrame:
-    """Valid notifications of a stream (each offset is delivered once by the source)."""
-    return O.to_orders(O.valid_notifications(O.classify(source)))
+    """Valid notifications of a stream, each message once however often and late it is delivered.
+
+    The query state holds the key of every message, so use a state store that
+    keeps its data on disk.
+    """
+    return O.to_orders(O.valid_notifications(O.classify(source).dropDuplicates(MESSAGE_KEY)))
 
 
 def _count() -> Column:
@@ -91,13 +96,6 @@ def live_counters(orders: DataFrame) -> DataFrame:
     )
 
 
-def live_province_totals(orders: DataFrame, dictionary: DataFrame) -> DataFrame:
-    named = with_province(orders, dictionary)
-    return named.groupBy("province", "day").agg(
-        _count().alias("orders"), F.count_if(F.col("is_success")).alias("success_orders")
-    )
-
-
 def start_update_stream(
     aggregated: DataFrame, out_root: str, available_now: bool = False, batch_interval: str = "10 seconds"
 ) -> StreamingQuery:
@@ -133,11 +131,17 @@ def start_leaderboard_stream(
 ) -> StreamingQuery:
     """Cumulative (province, day) totals in complete mode; each batch replaces the top 10."""
     root = out_root.rstrip("/")
-    # A stream-static join: the dictionary file is read again for every batch.
-    totals = live_province_totals(orders, province_dictionary(dictionary_lines()))
+    totals = orders.groupBy("province_code", "day").agg(
+        _count().alias("orders"), F.count_if(F.col("is_success")).alias("success_orders")
+    )
 
     def sink(rows: DataFrame, batch_id: int) -> None:
-        V.write_version_once(rows.sparkSession, f"{root}/snapshot", batch_id, rank_top10_pairs(rows).coalesce(1))
+        # The dictionary is read again for every batch, so edits take effect.
+        named = with_province(rows, province_dictionary(dictionary_lines()))
+        pairs = named.groupBy("province", "day").agg(
+            F.sum("orders").alias("orders"), F.sum("success_orders").alias("success_orders")
+        )
+        V.write_version_once(rows.sparkSession, f"{root}/snapshot", batch_id, rank_top10_pairs(pairs).coalesce(1))
 
     w = (
         totals.writeStream.outputMode("complete")

@@ -34,7 +34,7 @@ from creditflow.sinks import delta_table
 from creditflow.sinks import versioned as V
 from creditflow.sources import dictionary as D
 from creditflow.sources.offsets import tp_key
-from creditflow.sources.tables import spread_small_input
+from creditflow.streaming.consumed import offset_ranges, unseen
 
 COUNTER_DELTA_SCHEMA = T.StructType(
     [
@@ -65,6 +65,15 @@ OFFSET_SCHEMA = T.StructType(
         T.StructField("next_offset", T.LongType()),
     ]
 )
+CONSUMED_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("first_offset", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+    ]
+)
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("province", T.StringType()),
@@ -92,6 +101,7 @@ class Outputs:
         self.totals = f"{self.root}/province_totals"
         self.snapshot = f"{self.root}/top10_snapshot"
         self.offsets = f"{self.root}/offsets"
+        self.consumed = f"{self.root}/consumed_ranges"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
@@ -114,9 +124,14 @@ class MetricsBatchWriter:
         self._written: dict[str, list[int]] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        judged = O.judged_messages(spread_small_input(batch)).persist()
+        # Copies of messages that other batches have counted are left out; copies
+        # within the batch are dropped while judging.
+        consumed = delta_table.read_all(self.spark, self.out.consumed, CONSUMED_SCHEMA)
+        fresh = unseen(batch, consumed.where(F.col("batch_id") != batch_id))
+        judged = O.judged_messages(fresh).persist()
         try:
             self._write(judged, batch_id)
+            self._write_positions(batch, batch_id)
         finally:
             judged.unpersist()
 
@@ -131,23 +146,32 @@ class MetricsBatchWriter:
 
         # The quarantine write fills the batch cache; the other outputs are then
         # independent reads of it, whose Spark jobs run side by side.
-        delta_table.write_batch(spark, out.quarantine, rejects.withColumn("batch_id", bid))
+        delta_table.write_batch(spark, out.quarantine, rejects.withColumn("batch_id", bid), batch_id)
         steps = [
             lambda: delta_table.write_batch(
-                spark, out.counters, C.counter_table(orders).withColumn("batch_id", bid)
+                spark, out.counters, C.counter_table(orders).withColumn("batch_id", bid), batch_id
             ),
-            lambda: delta_table.write_batch(spark, out.hourly_deltas, DL.hourly_money_deltas(orders)),
-            lambda: delta_table.write_batch(spark, out.province_deltas, province),
+            lambda: delta_table.write_batch(spark, out.hourly_deltas, DL.hourly_money_deltas(orders), batch_id),
+            lambda: delta_table.write_batch(spark, out.province_deltas, province, batch_id),
             lambda: self._write_totals_and_snapshot(province, batch_id),
         ]
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             for done in [pool.submit(step) for step in steps]:
                 done.result()
 
-        # Positions go last: a batch counts as consumed only after its outputs.
+    def _write_positions(self, batch: DataFrame, batch_id: int) -> None:
+        """Offsets the batch has read, other services' messages included.
+
+        They go last: a batch counts as consumed only after its outputs.
+        """
+        spark, out = self.spark, self.out
+        bid = F.lit(batch_id).cast("long")
+        ranges = offset_ranges(batch).withColumn("batch_id", bid)
+        delta_table.write_batch(spark, out.consumed, ranges.select(*CONSUMED_SCHEMA.names), batch_id)
+        stored = delta_table.read_all(spark, out.consumed, CONSUMED_SCHEMA).where(F.col("batch_id") == batch_id)
         positions = (
-            judged.groupBy("topic", "msg_partition")
-            .agg((F.max("msg_offset") + 1).alias("next_offset"))
+            stored.groupBy("topic", "msg_partition")
+            .agg(F.max("end_offset").alias("next_offset"))
             .select(
                 bid.alias("batch_id"),
                 F.lit(self.group_id).alias("group_id"),
@@ -157,7 +181,7 @@ class MetricsBatchWriter:
                 "next_offset",
             )
         )
-        delta_table.write_batch(spark, out.offsets, positions)
+        delta_table.write_batch(spark, out.offsets, positions, batch_id)
 
     def _write_totals_and_snapshot(self, province: DataFrame, batch_id: int) -> None:
         """Cumulative (province, day) totals after this batch, and the top 10 over them.
@@ -270,9 +294,9 @@ def start_quarantine_stream(
     out = Outputs(out_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rejects = O.order_rejects(spread_small_input(batch))
+        rejects = O.order_rejects(batch)
         rows = rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        delta_table.write_batch(batch.sparkSession, out.quarantine, rows)
+        delta_table.write_batch(batch.sparkSession, out.quarantine, rows, batch_id)
 
     w = source.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out.root}/_quarantine_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=batch_interval)
@@ -282,15 +306,14 @@ def start_quarantine_stream(
 def compact_counters(spark: SparkSession, out_root: str) -> DataFrame:
     """Fold the counter increments of all batches into one row per (metric, bucket).
 
-    The folded rows keep the newest batch id they cover and replace the table
-    in one step, so readers see the same totals before and after. Run it while
-    the stream is stopped: a batch committed during compaction would land in
-    the version being replaced.
+    The newest batch stays as it is, since a restart may run it again. Older
+    batches are folded under an id that no batch has, so a batch written again
+    replaces only its own rows. Readers see the same totals before and after.
+    Run it while the stream is stopped: a batch committed during compaction
+    would land in the version being replaced.
     """
     root = Outputs(out_root).counters
-    deltas = delta_table.read_all(spark, root, COUNTER_DELTA_SCHEMA)
-    folded = deltas.groupBy("metric", "bucket").agg(
-        F.max("batch_id").alias("batch_id"), F.sum("value").cast("decimal(38,2)").alias("value")
-    )
+    deltas = delta_table.with_old_batches_folded(delta_table.read_all(spark, root, COUNTER_DELTA_SCHEMA))
+    folded = deltas.groupBy("metric", "bucket", "batch_id").agg(F.sum("value").cast("decimal(38,2)").alias("value"))
     delta_table.replace_all(spark, root, folded.select(*COUNTER_DELTA_SCHEMA.names))
     return read_counters(spark, out_root)

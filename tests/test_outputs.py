@@ -42,10 +42,10 @@ def test_backfill_twice_gives_the_same_outputs(spark, data_root, scratch_dir):
 def test_batch_rewrite_replaces_its_rows(spark, scratch_dir):
     root = f"{scratch_dir}/deltas"
     rows = spark.createDataFrame([(7, "A", "20260501", 2, 1)], PROVINCE_DELTA_SCHEMA)
-    delta_table.write_batch(spark, root, rows)
-    delta_table.write_batch(spark, root, rows)
+    delta_table.write_batch(spark, root, rows, 7)
+    delta_table.write_batch(spark, root, rows, 7)
     other = spark.createDataFrame([(8, "A", "20260501", 1, 1)], PROVINCE_DELTA_SCHEMA)
-    delta_table.write_batch(spark, root, other)
+    delta_table.write_batch(spark, root, other, 8)
     got = delta_table.read_all(spark, root, PROVINCE_DELTA_SCHEMA).agg(F.sum("orders")).collect()[0][0]
     assert got == 3
 
@@ -64,9 +64,20 @@ def test_rewriting_a_batch_after_a_rebuild_replaces_its_rows(spark, scratch_dir)
     base = spark.createDataFrame([(1, "A", "d", 5, 5), (2, "A", "d", 3, 1)], PROVINCE_DELTA_SCHEMA)
     delta_table.replace_all(spark, root, base)
     again = spark.createDataFrame([(2, "A", "d", 4, 2)], PROVINCE_DELTA_SCHEMA)
-    delta_table.write_batch(spark, root, again)
+    delta_table.write_batch(spark, root, again, 2)
     rows = sorted(tuple(r) for r in delta_table.read_all(spark, root, PROVINCE_DELTA_SCHEMA).collect())
     assert rows == [(1, "A", "d", 5, 5), (2, "A", "d", 4, 2)]
+    nothing = again.limit(0)
+    for batch_id in (1, 2):
+        delta_table.write_batch(spark, root, nothing, batch_id)
+    assert delta_table.read_all(spark, root, PROVINCE_DELTA_SCHEMA).count() == 0
+
+
+def test_two_sales_logs_of_equal_size_are_told_apart(spark):
+    first = spark.createDataFrame([(1, "u t a 1 2"), (2, "u t b 1 3")], "line_no long, line string")
+    second = spark.createDataFrame([(1, "u t a 1 9"), (2, "u t b 1 3")], "line_no long, line string")
+    ids = [rebuild._goods_identity(x).first()[0] for x in (first, second, first.orderBy("line"))]
+    assert ids[0] == ids[2] != ids[1]
 
 
 def test_offset_progress_is_stored_under_the_group(spark, data_root, scratch_dir):

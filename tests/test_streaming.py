@@ -149,3 +149,28 @@ def test_kafka_starting_offsets_from_positions(spark):
         '{"top-ups": {"0": 12, "1": 7}}',
         '{"top-ups": {"1": 7, "0": 12}}',
     )
+
+
+def test_copies_in_the_same_and_in_later_batches_count_once(spark, log_dir, scratch_dir):
+    messages = TB.read_table(spark, log_dir, TB.MESSAGES)
+    landing = f"{scratch_dir}/landing"
+    publish_to_landing(messages.unionAll(messages.limit(50)), landing, files=2, each_once=False)
+    publish_to_landing(messages.limit(100), landing, files=1, each_once=False)
+    out, lines = f"{scratch_dir}/out", _dictionary_reader(spark, log_dir)
+    source = landing_stream(spark, landing, 1)
+    MJ.start_metrics_stream(spark, source, out, lines, available_now=True).awaitTermination()
+    expected = C.counter_table(O.order_table(messages))
+    _same(MJ.read_counters(spark, out), expected)
+    ends = messages.groupBy("topic", "msg_partition").agg(F.max("msg_offset") + 1)
+    _same(MJ.read_positions(spark, out).select("topic", "msg_partition", "next_offset"), ends)
+
+    # The last batch runs again after a compaction, as after a stop before its commit.
+    MJ.compact_counters(spark, out)
+    writer = MJ.MetricsBatchWriter(spark, MJ.Outputs(out), lines, "metrics-g1")
+    writer(messages.limit(100), 2)
+    _same(MJ.read_counters(spark, out), expected)
+
+    live_out = f"{scratch_dir}/live"
+    hourly = live.live_hourly_failures(live.stream_orders(landing_stream(spark, landing, 1)))
+    live.start_update_stream(hourly, live_out, available_now=True).awaitTermination()
+    _same(live.read_latest(spark, live_out, ["hour"]), M.failures_per_hour(O.order_table(messages)))
