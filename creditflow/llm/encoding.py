@@ -8,15 +8,15 @@ encoding the whole text.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words that a worker remembers; beyond this, it keeps those of its latest texts.
+#: Words that a worker remembers; beyond this, it forgets all but the first quarter.
 REMEMBERED = 1_000_000
-BATCH_CHARS = 1 << 20
 
 _UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -34,6 +34,18 @@ class _ByteSymbols(dict):
         return self[code]
 
 
+class _Remembered(dict):
+    """Looks up a word's ids, and works them out the first time."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        super().__init__()
+        self._work_out = work_out
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._work_out(word)
+        return ids
+
+
 class TextEncoder:
     """Encode texts as little-endian unsigned 32-bit ids.
 
@@ -43,7 +55,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._next: dict[str, bytes] = {}
+        self._next = _Remembered(lambda word: self._word(word, " "))
         self._pieces: dict[str, bytes] = {"": b""}
         self._symbols = _ByteSymbols()
         tokens = [self._tokenizer.encode(x, add_special_tokens=False).tokens[0] for x in (" A", "a")]
@@ -57,50 +69,38 @@ class TextEncoder:
             ids = self._pieces[symbols] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
-    def _words(self, words: list[str], lead: str) -> Iterator[bytes]:
-        """The ids of words that follow ``lead``: a space or nothing."""
+    def _word(self, word: str, lead: str) -> bytes:
+        """The ids of a word that follows ``lead``: a space or nothing."""
         space = self._space if lead else ""
-        for word in words:
-            plain = _PLAIN.fullmatch(word)
-            if not plain or not word:
-                yield from self._encoded([lead + word])
-                continue
-            letters, marks = plain.groups()
-            if letters:
-                if self._lower:
-                    letters = letters.lower()
-                if not letters.isascii():
-                    letters = letters.translate(self._symbols)
-                yield self._piece(space + letters) + self._piece(marks)
-            else:
-                yield self._piece(space + marks)
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        plain = _PLAIN.fullmatch(word)
+        if not plain or not word:
+            encoded = self._tokenizer.encode(lead + word, add_special_tokens=False).ids
+            return struct.pack(f"<{len(encoded)}I", *encoded)
+        letters, marks = plain.groups()
+        if not letters:
+            return self._piece(space + marks)
+        if self._lower:
+            letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.translate(self._symbols)
+        return self._piece(space + letters) + self._piece(marks)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null."""
-        out: list[bytes] = []
-        at = 0
-        while at < len(texts):
-            end, chars = at, 0
-            while end < len(texts) and (end == at or chars < BATCH_CHARS):
-                chars += len(texts[end] or "")
-                end += 1
-            split = [
-                _BETWEEN_WORDS.split(t) if t[:1].isspace() or t[-1:].isspace() or _UNEVEN.search(t) else t.split(" ")
-                for t in (t or "" for t in texts[at:end])
-            ]
-            here = set().union(*(words[1:] for words in split))
+        out, lookup = [], self._next.__getitem__
+        for text in texts:
+            text = text or ""
+            if text[:1].isspace() or text[-1:].isspace() or _UNEVEN.search(text):
+                words = _BETWEEN_WORDS.split(text)
+            else:
+                words = text.split(" ")
+            out.append(self._word(words[0], "") + b"".join(map(lookup, words[1:])))
             if len(self._next) > REMEMBERED:
-                self._next = {w: self._next[w] for w in here if w in self._next}
+                # Keep what looks frequent: the words learned first.
+                kept = dict(itertools.islice(self._next.items(), REMEMBERED // 4))
+                self._next.clear()
+                self._next.update(kept)
                 self._pieces = {"": b""}
-            new = list(here - self._next.keys())
-            self._next.update(zip(new, self._words(new, " "), strict=True))
-            firsts = self._words([words[0] for words in split], "")
-            lookup = self._next.__getitem__
-            out += [first + b"".join(map(lookup, words[1:])) for first, words in zip(firsts, split, strict=True)]
-            at = end
         return out
 
 
