@@ -68,7 +68,7 @@ def _gram_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, part in chunks(batch.column(0), 4 << 20):
+            for _, part in chunks(batch.column(0)):
                 new, n = np.unique(grams(*symbols(part), ORDER), return_counts=True)
                 keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
                 counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
@@ -262,7 +262,7 @@ def score_corpus(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in chunks(batch.column(1), 4 << 20):
+            for at, part in chunks(batch.column(1)):
                 sizes = np.diff(read_words(part).bounds) + 1
                 yield pa.RecordBatch.from_arrays(
                     [
