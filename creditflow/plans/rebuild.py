@@ -24,6 +24,7 @@ from creditflow.sinks import versioned as V
 from creditflow.sources import dictionary as D
 from creditflow.sources import offsets as OFF
 from creditflow.sources import tables as TB
+from creditflow.streaming.consumed import offset_ranges, unseen
 
 STORE_SCHEMA = T.StructType(
     [
@@ -32,7 +33,16 @@ STORE_SCHEMA = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
-LEDGER_SCHEMA = T.StructType([T.StructField("log_id", T.StringType())])
+# What a store has merged: whole sales logs by their id, and ranges of message offsets.
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("log_id", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("first_offset", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+    ]
+)
 
 
 def _root(spark: SparkSession, out_root: str | None, name: str, data_dir: str) -> str:
@@ -168,15 +178,6 @@ def metrics_backfill(spark: SparkSession, data_dir: str, out_root: str | None =
 # ----------------------------------------------------------------- counter store
 
 
-def _log_identity(messages: DataFrame) -> DataFrame:
-    """One-row frame with a stable id of a log: its offset range per partition."""
-    bounds = OFF.partition_bounds(messages).select(
-        F.concat_ws(":", "topic", F.col("msg_partition").cast("string"),
-                    F.col("start_offset").cast("string"), F.col("end_offset").cast("string")).alias("r")
-    )
-    return bounds.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list("r"))), 256).alias("log_id"))
-
-
 def _goods_identity(lines: DataFrame) -> DataFrame:
     """One-row frame with a stable id of a sales log: sums of hashes over its lines, in any order."""
     sums = [F.sum(F.xxhash64(F.lit(seed), "line_no", "line").cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
@@ -198,17 +199,14 @@ def _store_state(spark: SparkSession, store: str, data_dir: str) -> tuple[DataFr
 
 
 def _merge_into_store(
-    spark: SparkSession, store: str, data_dir: str, log_id: DataFrame, increments: DataFrame
+    spark: SparkSession, store: str, state: tuple[DataFrame, DataFrame], merged: DataFrame, increments: DataFrame
 ) -> None:
-    """Add ``increments`` (``store_key, field, value``) to the store, once per log.
+    """Add ``increments`` (``store_key, field, value``) to the entries of ``state``.
 
-    The new version holds every entry, summed where touched, plus the log id in
-    the ledger. When the ledger already lists the log, nothing is written, so
-    merging the same log again adds nothing.
+    The new version holds every entry, summed where touched, and a ledger that
+    also lists what has been ``merged``, so that callers can leave it out next time.
     """
-    entries, ledger = _store_state(spark, store, data_dir)
-    if ledger.join(log_id, "log_id", "left_semi").limit(1).count() > 0:
-        return
+    entries, ledger = state
     old = entries.select(
         "store_key", "field", "value", C.parse_finite_double("value").alias("_old")
     )
@@ -232,7 +230,7 @@ def _merge_into_store(
 
     def write(folder: str) -> None:
         updated.write.parquet(f"{folder}/entries")
-        ledger.unionByName(log_id).distinct().write.parquet(f"{folder}/ledger")
+        ledger.unionByName(merged, allowMissingColumns=True).coalesce(1).write.parquet(f"{folder}/ledger")
 
     V.commit_new_version(spark, store, write)
 
@@ -242,19 +240,28 @@ def _current_entries(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(f"{folder}/entries")
 
 
+def merge_messages(spark: SparkSession, store: str, data_dir: str, messages: DataFrame) -> None:
+    """Add the counters of those messages that the store hasn't merged yet."""
+    state = _store_state(spark, store, data_dir)
+    fresh = unseen(messages, state[1].where(F.col("log_id").isNull()))
+    ranges = offset_ranges(fresh.where(F.col("msg_offset").isNotNull()))
+    if ranges.isEmpty():
+        return
+    increments = C.counter_table(O.order_table(fresh)).select(
+        F.col("metric").alias("store_key"), F.col("bucket").alias("field"), "value"
+    )
+    _merge_into_store(spark, store, state, ranges, increments)
+
+
 def counter_merge(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Add this log's six counters into the counter store; returns the new stored values.
 
-    The store starts from the stored key-value dump. The log is recorded in
-    the store's ledger, so merging it again changes nothing.
+    The store starts from the stored key-value dump. The log's offsets are
+    recorded in the store's ledger: merging it again changes nothing, and a log
+    that has grown adds only its new messages.
     """
     store = _root(spark, store_root, "counter_store", data_dir)
-    messages = TB.read_messages(spark, data_dir)
-    counters = C.counter_table(O.order_table(messages))
-    increments = counters.select(
-        F.col("metric").alias("store_key"), F.col("bucket").alias("field"), "value"
-    )
-    _merge_into_store(spark, store, data_dir, _log_identity(messages), increments)
+    merge_messages(spark, store, data_dir, TB.read_messages(spark, data_dir))
     entries = _current_entries(spark, store)
     return entries.where(
         F.col("store_key").isin(*C.COUNTER_NAMES) & F.col("field").isNotNull()
@@ -278,7 +285,9 @@ def goods_revenue_counters(spark: SparkSession, data_dir: str, store_root: str |
         F.col("goods").alias("store_key"), F.lit(None).cast("string").alias("field"),
         F.col("amount").alias("value"),
     )
-    _merge_into_store(spark, store, data_dir, _goods_identity(lines), revenue)
+    state, log_id = _store_state(spark, store, data_dir), _goods_identity(lines)
+    if state[1].join(log_id, "log_id", "left_semi").isEmpty():
+        _merge_into_store(spark, store, state, log_id, revenue)
     entries = _current_entries(spark, store)
     return entries.where(F.col("field").isNull()).select(
         "store_key", C.parse_finite_double("value").alias("value")

@@ -41,16 +41,11 @@ PAYLOAD_FIELDS = (
 )
 DECODED_COLUMNS = [name for _, name in PAYLOAD_FIELDS]
 
-_CORRUPT = "_corrupt_record"
-_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(field, T.StringType()) for field, _ in PAYLOAD_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+_PAYLOAD_SCHEMA = T.StructType([T.StructField(field, T.StringType()) for field, _ in PAYLOAD_FIELDS])
 # Strict standard JSON: no single quotes, no NaN/Infinity tokens, no comments,
 # no unquoted names or control characters. Field names match case-sensitively.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
@@ -71,27 +66,27 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     object gives NULL. All other columns are kept, so callers decide when to
     drop the raw ``value``.
     """
-    parsed = F.from_json(F.col("value"), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    # Read as the only element of an array: whatever follows the object is then an
+    # error or a second element, where a parser of one object would stop and not see it.
+    listed = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(_PAYLOAD_SCHEMA), _JSON_OPTIONS)
     # Parsing inside a one-element generator makes it a plan node of its own:
     # filters on the decoded fields stay above it instead of being pushed into
     # the scan with a second copy of the parser, so every value is parsed once.
     out = messages.select("*", F.explode(F.array(parsed)).alias("_payload"))
-    # The parser stops after the first object; requiring the trimmed text to end
-    # with the closing brace rejects trailing text such as `{"a":1} tail`.
     trimmed = F.btrim(F.col("value"), F.lit(_JSON_WS))
     is_object = (
         F.startswith(trimmed, F.lit("{"))
         & F.endswith(trimmed, F.lit("}"))
-        & F.col("_payload").isNotNull()
-        & F.col(f"_payload.{_CORRUPT}").isNull()
+        & (F.size("_payload") == 1)
+        & F.get("_payload", F.lit(0)).isNotNull()
     )
     out = out.withColumns({"is_object": F.coalesce(is_object, F.lit(False))})
     out = out.withColumns(
-        {name: F.when(F.col("is_object"), F.col("_payload").getField(field)) for field, name in PAYLOAD_FIELDS}
+        {name: F.when(F.col("is_object"), F.get("_payload", F.lit(0))[field]) for field, name in PAYLOAD_FIELDS}
     )
-    # Integers keep their digits through the parser; only fractional or exponent
-    # numbers are rewritten, and of the eight fields only the fee holds those.
-    out = out.withColumns({"charge_fee": _as_written("chargefee", F.col("charge_fee"))})
+    # Integers keep their digits through the parser; fractional and exponent numbers are rewritten.
+    out = out.withColumns({name: _as_written(field, F.col(name)) for field, name in PAYLOAD_FIELDS})
     return out.drop("_payload")
 
 
@@ -105,12 +100,10 @@ def _as_written(field: str, parsed: Column) -> Column:
     object or a string never replaces the value. Only values that look like
     normalized floats pay for the lookup.
     """
-    key = f'"{field}":'
-    looks_float = (F.instr(parsed, ".") > 0) | (F.instr(parsed, "E") > 0)
+    looks_float = ((F.instr(parsed, ".") > 0) | (F.instr(parsed, "E") > 0)) & parsed.try_cast("double").isNotNull()
     # Only the rare float-looking values reach this branch, so the raw text is
-    # scanned for them alone. Without the key the token is empty and fails the check.
-    after = F.substring_index(F.col("value"), key, -1)
-    token = F.regexp_extract(after, r"^[ \t\n\r]*(-?[0-9][0-9.eE+-]*)", 1)
+    # scanned for them alone. Without a number after the key the token is empty and fails the check.
+    token = F.regexp_extract("value", rf'(?s)^.*"{field}"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)', 1)
     checked = F.when(token.try_cast("double") == parsed.try_cast("double"), token)
     return F.when(looks_float, F.coalesce(checked, parsed)).otherwise(parsed)
 

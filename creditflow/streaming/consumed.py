@@ -13,24 +13,32 @@ from pyspark.sql import functions as F
 _PARTITION = ["topic", "msg_partition"]
 
 
-def merged(ranges: DataFrame) -> DataFrame:
-    """The same offsets in as few ranges as possible, for each topic partition."""
-    ordered = Window.partitionBy(*_PARTITION).orderBy("first_offset", "end_offset")
+#: Offsets joined into ranges by one task, so that a long topic partition is dealt over many.
+_STRETCH = 1_000_000
+
+
+def merged(ranges: DataFrame, *within: str) -> DataFrame:
+    """The same offsets in as few ranges as possible, for each topic partition (and value of ``within``)."""
+    keys = [*_PARTITION, *within]
+    ordered = Window.partitionBy(*keys).orderBy("first_offset", "end_offset")
     reached = F.max("end_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.coalesce(F.col("first_offset") > reached, F.lit(True)).cast("int")
     return (
-        ranges.select(*_PARTITION, "first_offset", "end_offset", gap.alias("_gap"))
+        ranges.select(*keys, "first_offset", "end_offset", gap.alias("_gap"))
         .withColumn("_island", F.sum("_gap").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*_PARTITION, "_island")
+        .groupBy(*keys, "_island")
         .agg(F.min("first_offset").alias("first_offset"), F.max("end_offset").alias("end_offset"))
-        .drop("_island")
+        .drop("_island", *within)
     )
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
     """The offsets of some messages as ranges; ``end_offset`` is the next one to read."""
     offsets = messages.select(*_PARTITION, F.col("msg_offset").alias("first_offset")).distinct()
-    return merged(offsets.withColumn("end_offset", F.col("first_offset") + 1))
+    offsets = offsets.withColumns(
+        {"end_offset": F.col("first_offset") + 1, "_stretch": F.floor(F.col("first_offset") / _STRETCH)}
+    )
+    return merged(merged(offsets, "_stretch"))
 
 
 def unseen(messages: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.sources.messages import ENVELOPE_SCHEMA
+from creditflow.streaming.resume import group_positions
+
+# How Kafka's source spells a partition's first message.
+EARLIEST = -2
 
 # Largest batch of the original job: 1,000 records/s per partition for 10 s.
 MAX_RECORDS_PER_PARTITION_PER_BATCH = 10_000
@@ -62,13 +66,13 @@ def landing_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return reader.parquet(path)
 
 
-def kafka_starting_offsets(positions: DataFrame) -> str:
-    """``startingOffsets`` JSON from ``topic, msg_partition, next_offset`` rows.
+def kafka_starting_offsets(saved: DataFrame, group_id: str, topic: str, partitions: int) -> str:
+    """``starting_offsets`` of ``kafka_stream`` from the positions that a consumer group saved.
 
-    One row per partition, so the collected list is bounded by the topic's
-    partition count.
+    Kafka's source wants every partition of the topic; those without a saved
+    position start at their first message. One row per partition is collected.
     """
-    spec: dict[str, dict[str, int]] = {}
-    for row in positions.select("topic", "msg_partition", "next_offset").collect():
-        spec.setdefault(row.topic, {})[str(row.msg_partition)] = int(row.next_offset)
-    return json.dumps(spec)
+    offsets = dict.fromkeys(map(str, range(partitions)), EARLIEST)
+    positions = group_positions(saved, group_id, topic).where(F.col("msg_partition") < partitions)
+    offsets |= {str(row.msg_partition): row._resume_at for row in positions.collect()}
+    return json.dumps({topic: offsets})

@@ -177,6 +177,7 @@ def test_numbers_keep_their_text(spark):
         '{"serviceName":"x","orderId":{"chargefee":9.90},"chargefee":50.0}',
         '{"serviceName":"x","retMsg":"say \\"chargefee\\":7.0","chargefee":2.50}',
         '{"serviceName":"x","chargefee":true,"requestId":[1, 2.50]}',
+        '{"serviceName":"x","chargefee" : 1e2,"provinceCode":1.50}',
     ]
     rows = [("t", 0, i, None, None, v) for i, v in enumerate(values)]
     messages = spark.createDataFrame(
@@ -190,4 +191,19 @@ def test_numbers_keep_their_text(spark):
         3: ("50.0", None, None),
         4: ("2.50", None, None),
         5: ("true", None, "[1,2.5]"),
+        6: ("1e2", "1.50", None),
     }
+
+
+def test_only_one_whole_object_counts(spark):
+    from creditflow.sources.messages import message_decode
+
+    # Made-up payloads: one object, then text that is not, or not only, an object.
+    values = [' {"serviceName":"a"}\n', '{"serviceName":"a"}{"x":1}', '{"serviceName":"a"} }', '{"serviceName":"a"},{"x":1}',
+              '{"serviceName":"a"} tail', '[{"serviceName":"a"}]', "", "null", "{}", None]
+    rows = [("t", 0, i, None, None, v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(
+        rows, "topic string, msg_partition int, msg_offset long, msg_ts timestamp, msg_key string, value string"
+    )
+    got = {r.msg_offset for r in message_decode(messages).collect() if r.is_object}
+    assert got == {0, 8}

@@ -22,6 +22,22 @@ def test_counter_merge_adds_a_log_once(spark, data_root, scratch_dir):
     assert len(V.versions(spark, f"{scratch_dir}/store")) == 1
 
 
+def test_a_grown_log_adds_only_its_new_messages(spark, data_root, scratch_dir):
+    from creditflow.sources.tables import read_messages
+
+    data = f"{data_root}/sf0.001"
+    messages = read_messages(spark, data)
+    whole = _rows(rebuild.counter_merge(spark, data, f"{scratch_dir}/whole"))
+    store = f"{scratch_dir}/grown"
+    # Every third message arrives first, so the others fill gaps.
+    rebuild.merge_messages(spark, store, data, messages.where("msg_offset % 3 = 0"))
+    grown = _rows(rebuild.counter_merge(spark, data, store))
+    assert [r[:2] for r in grown] == [r[:2] for r in whole]
+    for a, b in zip(grown, whole, strict=True):
+        assert a[2] == b[2] or abs(a[2] - b[2]) < 1e-6 * abs(b[2])
+    assert len(V.versions(spark, store)) == 2
+
+
 def test_goods_counters_share_the_store(spark, data_root, scratch_dir):
     data = f"{data_root}/sf0.001"
     counters = _rows(rebuild.counter_merge(spark, data, f"{scratch_dir}/store"))

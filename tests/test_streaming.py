@@ -142,13 +142,11 @@ def test_resume_reads_only_unread_offsets(spark, scratch_dir):
 def test_kafka_starting_offsets_from_positions(spark):
     from creditflow.streaming.source import kafka_starting_offsets
 
-    positions = spark.createDataFrame(
-        [("top-ups", 0, 12), ("top-ups", 1, 7)], "topic string, msg_partition int, next_offset long"
-    )
-    assert kafka_starting_offsets(positions) in (
-        '{"top-ups": {"0": 12, "1": 7}}',
-        '{"top-ups": {"1": 7, "0": 12}}',
+    saved = spark.createDataFrame(
+        [("g1", "top-ups-0", "12"), ("g1", "top-ups-2", "7"), ("g2", "top-ups-1", "4"), ("g1", "other-1", "5")],
+        "group_id string, tp_key string, next_offset string",
     )
+    assert kafka_starting_offsets(saved, "g1", "top-ups", 3) == '{"top-ups": {"0": 12, "1": -2, "2": 7}}'
 
 
 def test_copies_in_the_same_and_in_later_batches_count_once(spark, log_dir, scratch_dir):
