@@ -20,6 +20,7 @@ REMEMBERED = 1_000_000
 
 _UNEVEN = re.compile(r" (?:(?=\s)|(?<=\s ))")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_BETWEEN_LINES = re.compile(r"(?<=\S)\n(?=\S)")
 #: Latin letters, then marks: two pieces for any tokenizer that splits letters from marks.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
@@ -49,8 +50,9 @@ class _Remembered(dict):
 class TextEncoder:
     """Encode texts as little-endian unsigned 32-bit ids.
 
-    Meant for byte-level vocabularies that split letters from marks and either
-    drop a space between words or join it to the following word.
+    Meant for byte-level vocabularies that split letters from marks, either drop
+    a space between words or join it to the following word, and either drop a
+    line feed between words or keep it apart from both.
     """
 
     def __init__(self, path: str):
@@ -61,6 +63,8 @@ class TextEncoder:
         tokens = [self._tokenizer.encode(x, add_special_tokens=False).tokens[0] for x in (" A", "a")]
         self._lower = "a" in tokens[0]
         self._space = self._symbols[32] if tokens[0].startswith(self._symbols[32]) else ""
+        lines = self._tokenizer.encode("a\na", add_special_tokens=False).ids[1:-1]
+        self._line_feed = struct.pack(f"<{len(lines)}I", *lines)
 
     def _piece(self, symbols: str) -> bytes:
         ids = self._pieces.get(symbols)
@@ -73,6 +77,8 @@ class TextEncoder:
         """The ids of a word that follows ``lead``: a space or nothing."""
         space = self._space if lead else ""
         plain = _PLAIN.fullmatch(word)
+        if not plain and len(lines := _BETWEEN_LINES.split(word)) > 1:
+            return self._line_feed.join([self._word(lines[0], lead), *(self._word(line, "") for line in lines[1:])])
         if not plain or not word:
             encoded = self._tokenizer.encode(lead + word, add_special_tokens=False).ids
             return struct.pack(f"<{len(encoded)}I", *encoded)

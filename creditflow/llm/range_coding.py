@@ -27,8 +27,13 @@ _BITS = np.uint64(SCALE_BITS)
 
 
 def scaled_frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids that occur and their shares of 2**SCALE_BITS, each at least 1."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    """The ids that occur and their shares of 2**SCALE_BITS, each at least 1.
+
+    Ids are places in a vocabulary, so an array as long as the largest id is small.
+    """
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     shares = np.maximum(1, counts * (1 << SCALE_BITS) // max(1, len(ids)))
     order = np.argsort(-shares, kind="stable")
     while len(shares) and (rest := (1 << SCALE_BITS) - int(shares.sum())):
@@ -44,9 +49,9 @@ def encode_block(ids: np.ndarray, symbols: np.ndarray, shares: np.ndarray) -> by
     """Encode ids, all of which must be among ``symbols``."""
     n = len(ids)
     lanes = max(1, min(LANES, n >> 8))
-    index = np.searchsorted(symbols, ids)
-    share = shares.astype(np.uint64)[index]
-    low = (np.cumsum(shares, dtype=np.uint64) - shares)[index]
+    table = np.zeros((2, int(symbols[-1]) + 1 if len(symbols) else 1), np.uint64)
+    table[:, symbols] = shares, np.cumsum(shares, dtype=np.uint64) - shares
+    share, low = table[0][ids], table[1][ids]
     state = np.full(lanes, _LOW, np.uint64)
     words, states = [], []
     steps = -(-n // lanes)

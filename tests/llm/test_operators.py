@@ -52,7 +52,7 @@ def empty(docs):
 
 
 def test_encoder_gives_the_ids_of_whole_texts():
-    texts = [t or "" for _, t in ROWS] + ["| a| b", "don't  it's", "the&&& A!!", "x \ny", "É. ß _q_"]
+    texts = [t or "" for _, t in ROWS] + ["| a| b", "don't  it's", "the&&& A!!", "x \ny", "É. ß _q_", "end.\nThe It's\n's a\n\nb a\n\n\nb c\n- d 1\n2", "\na\n"]
     for path in (BYTES, WORDS):
         encoder = TextEncoder(path)
         whole = [e.ids for e in encoder._tokenizer.encode_batch(texts, add_special_tokens=False)]
