@@ -8,6 +8,11 @@ around one member, so pairs grow with the bucket's size and not its square.
 Every pair is confirmed on the full shingle sets. Buckets whose members still
 belong to different groups get further stars, around other members, until a
 round finds nothing new.
+
+Stars link large groups cheaply, but can miss pairs. So the documents of buckets
+that are still mixed are compared once more, in full: two similar texts must
+share one of their rarest shingles, and every such pair from different groups is
+tried. A template that many documents share is not rare, so it makes no pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ BANDS, ROWS = 25, 5
 CENTRES = 3
 #: Documents compared with the centre of a star in one go; larger stars are split.
 STAR_PART = 200
+#: Shingles are counted in 2 ** COUNTER_BITS cells. Collisions cost time but no pairs.
+COUNTER_BITS = 18
 
 _TRIES = np.stack([np.argsort(mix(np.arange(POSITIONS, dtype=np.uint64) + np.uint64(1000 * k + 7))) for k in range(POSITIONS)])
 
@@ -131,6 +138,73 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, size: int, similarity: float)
     return placed.mapInArrow(compare, "a long, b long")
 
 
+def _rare_shingles(rows: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The rarest shingles of each text: as many as it takes to share one with any similar text.
+
+    ``close`` marks those that suffice against texts with at least as many shingles.
+    """
+    percent, shift = round(100 * similarity), np.uint64(64 - COUNTER_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for _, texts in chunks(batch.column(1)):
+                cells = np.concatenate([*shingle_sets(texts, size), np.zeros(0, np.uint64)]) >> shift
+                counts += np.bincount(cells.astype(np.int64), minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    # At most one row for each cell reaches the driver.
+    cells = rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << COUNTER_BITS, np.int64)
+    frequency[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(frequency)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in chunks(batch.column(1)):
+                sets = shingle_sets(texts, size)
+                rare = []
+                for own in sets:
+                    # Similar sets share at least percent / 100 of the larger one.
+                    enough = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+                    rare.append(own[np.lexsort((own, shared.value[own >> shift]))][:enough])
+                lengths = np.array([len(s) for s in sets])
+                kept = np.array([len(r) for r in rare])
+                close = lengths - -(-2 * percent * lengths // (100 + percent)) + 1
+                rank = np.arange(kept.sum()) - np.repeat(np.cumsum(kept) - kept, kept)
+                owner = np.repeat(np.arange(len(sets)), kept)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(at, len(texts)).take(pa.array(owner)),
+                        pa.array(lengths[owner]),
+                        pa.array(np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)),
+                        pa.array(rank < close[owner]),
+                    ],
+                    ["member", "length", "shingle", "close"],
+                )
+
+    return rows.mapInArrow(choose, "member long, length long, shingle long, close boolean")
+
+
+def _rare_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """All (centre, member) pairs from different groups that share a rare shingle and may be similar by their sizes.
+
+    Members of a shingle's largest group are not paired among themselves, so the
+    work grows with the pairs that must be tried and not with that group's square.
+    """
+    percent = round(100 * similarity)
+    sizes = rare.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+    a = rare.join(largest.where("groups > 1"), "shingle").where("group != largest").alias("a")
+    pairs = a.join(rare.alias("b"), "shingle").where(
+        f"""a.group != b.group and (b.group = a.largest or a.member < b.member)
+        and 100 * least(a.length, b.length) >= {percent} * greatest(a.length, b.length)
+        and (a.close and a.length <= b.length or b.close and b.length <= a.length)"""
+    )
+    return pairs.select(F.least("a.member", "b.member").alias("centre"), F.greatest("a.member", "b.member").alias("member")).distinct()
+
+
 def connected(links: DataFrame, folder: str) -> DataFrame:
     """(node, root) for every linked node but the roots; a root is the smallest node of its component.
 
@@ -219,10 +293,19 @@ def near_duplicates(
         still_mixed = centres.select("bucket").distinct()
         buckets = stored(buckets.where("n > 2").join(still_mixed, "bucket", "left_semi"), f"mixed{step}")
         found = stored(_confirmed(rows, pairs, size, similarity), f"links{step}")
+        tried = tried.unionAll(pairs)
         if found.isEmpty():
             break
-        tried = tried.unionAll(pairs)
         roots = connected(roots.select("node", "root").toDF("a", "b").unionAll(found), f"{folder}/components{step}")
+    if not buckets.isEmpty():
+        mixed = rows.join(buckets.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        rare = _rare_shingles(mixed, size, similarity).join(roots, F.col("member") == F.col("node"), "left")
+        rare = stored(rare.select("shingle", "member", "length", "close", F.coalesce("root", "member").alias("group")), "rare")
+        before = tried.select(F.least("centre", "member").alias("centre"), F.greatest("centre", "member").alias("member"))
+        pairs = stored(_rare_pairs(rare, similarity).join(before, ["centre", "member"], "left_anti"), "rare_pairs")
+        found = stored(_confirmed(rows, pairs, size, similarity), "rare_links")
+        if not found.isEmpty():
+            roots = connected(roots.select("node", "root").toDF("a", "b").unionAll(found), f"{folder}/components")
     return (
         sketches.join(classes, "content", "left")
         .join(roots, F.col("member") == F.col("node"), "left")

@@ -132,6 +132,17 @@ def test_near_duplicate_groups(docs, empty, scratch_dir):
     assert N.near_duplicates(empty, f"{scratch_dir}/none").count() == 0
 
 
+def test_pairs_within_a_shared_template_are_linked(spark, scratch_dir):
+    # Made up: all texts share a template, but only texts 2k and 2k + 1 are similar enough.
+    template = " ".join(f"t{k}" for k in range(180))
+    texts = [
+        " ".join([template, *(f"p{k // 2}x{j}" for j in range(8)), *(f"d{k}x{j}" for j in range(12))]) for k in range(1200)
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = N.near_duplicates(rows, f"{scratch_dir}/groups", size=3, similarity=0.85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k // 2 * 2 for k in range(1200)}
+
+
 def test_edited_benchmark_passages_are_found(spark, docs, empty):
     passage = "Every seventh lantern on the harbour wall burns green when fog rolls in from beyond the outer sandbank."
     edited = passage.replace("green", "greem").replace("rolls", "rols").upper()
