@@ -21,8 +21,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
-#: A context needs this share of all values that follow any context, so at most 1 / SHARE contexts are kept.
-SHARE = 0.001
+#: A context needs so many distinct seeds, however large the corpus is.
+SUPPORT = 3
 CONFIDENCE = 0.8
 ROUNDS = 3
 
@@ -104,13 +104,14 @@ def learn_contexts(docs: DataFrame, folder: str, text: str = "text") -> list[str
     graph = spark.read.parquet(folder)
     reliable = graph.withColumn("reliability", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        contexts = reliable.groupBy("context").agg(F.avg("reliability").alias("confidence"), F.count("*").alias("n"))
+        contexts = reliable.groupBy("context").agg(
+            F.avg("reliability").alias("confidence"), F.count_if("seed").alias("support")
+        )
         values = graph.join(contexts, "context").groupBy("value").agg(F.max("confidence").alias("best"))
         reliable = graph.join(values, "value").withColumn(
             "reliability", F.when(F.col("seed"), 1.0).otherwise(F.col("best"))
         )
-    total = graph.count()
-    chosen = contexts.where((F.col("confidence") >= CONFIDENCE) & (F.col("n") >= F.greatest(F.lit(3.0), F.lit(SHARE * total))))
+    chosen = contexts.where((F.col("confidence") >= CONFIDENCE) & (F.col("support") >= SUPPORT))
     return sorted(r.context for r in chosen.select("context").collect())
 
 

@@ -168,6 +168,13 @@ def test_personal_data_in_formats_and_learned_contexts(spark, docs, scratch_dir)
     assert {r.doc_id for r in find_personal_data(docs, contexts).collect()} == {i for i, _ in ROWS}
 
 
+def test_unrelated_text_does_not_hide_a_context(spark, scratch_dir):
+    # Made-up keys, among many values that are no identifiers.
+    texts = [f"badge={k}f3a{k}bc9d7e{k}a1" for k in range(1, 6)] + [" ".join(f"note: w{k}x{j}" for j in range(100)) for k in range(80)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert learn_contexts(rows, f"{scratch_dir}/contexts") == ["badge="]
+
+
 def test_toxicity_tolerates_inserted_characters(docs):
     words = PROSE.split()
     clean = [" ".join(words[k % 7 :: 2]) for k in range(60)]
