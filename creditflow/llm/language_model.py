@@ -4,9 +4,9 @@ The model is an interpolated modified Kneser-Ney model over the characters of
 words, so unseen words get sensible values too. Spark counts the n-grams; the
 finished model is a file of sorted arrays that every worker maps into memory.
 
-The baseline needs the corpus count of every word of every document. Words are
-dealt over shards by hash, each task sending its words to a shard in one packed
-row; a shard adds up its counts and returns partial sums for each document.
+The baseline needs the corpus count of every word of every document. Documents
+are packed in blocks; each block sends every word once, with its count, and gets
+the word's total back. So a frequent word costs one row for each block.
 """
 
 from __future__ import annotations
@@ -156,8 +156,8 @@ class CharacterModel:
         return sums[ends] - sums[np.concatenate([[0], ends[:-1]]).astype(np.int64)]
 
 
-def _packed_words(rows: DataFrame, shards: int) -> DataFrame:
-    """For each task and shard: its words, how often learning texts hold each, and which documents hold them."""
+def _packed_words(rows: DataFrame) -> DataFrame:
+    """Blocks of documents: their words, how often learning texts hold each, and one (word, document, count) entry for each pair."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -167,65 +167,38 @@ def _packed_words(rows: DataFrame, shards: int) -> DataFrame:
                 block += 1
                 words = read_words(part)
                 doc = np.repeat(np.arange(len(part)), np.diff(words.bounds))
-                order = np.lexsort((words.hashes, words.hashes % np.uint64(shards)))
-                hashes, doc = words.hashes[order], doc[order]
-                first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
-                sizes = np.diff(np.append(first, len(hashes)))
-                cuts = np.searchsorted(hashes[first] % np.uint64(shards), np.arange(shards + 1, dtype=np.uint64))
-                edges = np.append(first, len(hashes))
-                ids = batch.column(0).slice(at, len(part)).to_pylist()
-                teach = np.packbits(learn[at : at + len(part)]).tobytes()
-                for shard in np.flatnonzero(np.diff(cuts)):
-                    a, b = cuts[shard], cuts[shard + 1]
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "shard": pa.array([int(shard)], pa.int32()),
-                            "block": pa.array([block], pa.int64()),
-                            "ids": pa.array([ids], pa.list_(pa.int64())),
-                            "learn": pa.array([teach]),
-                            "words": pa.array([hashes[first[a:b]].tobytes()]),
-                            "sizes": pa.array([sizes[a:b].astype(np.uint32).tobytes()]),
-                            "docs": pa.array([doc[edges[a] : edges[b]].astype(np.uint32).tobytes()]),
-                        }
-                    )
-
-    return rows.mapInArrow(pack, "shard int, block long, ids array<long>, learn binary, words binary, sizes binary, docs binary")
-
-
-def _shard_sums(group: pa.Table) -> pa.Table:
-    """Add up a shard's counts and give each document the sum of log10(count + 0.1) over its words here."""
-    rows = group.to_pylist()
-    parts = []
-    for row in rows:
-        docs, sizes = (np.frombuffer(row[k], np.uint32).astype(np.int64) for k in ("docs", "sizes"))
-        learn = np.unpackbits(np.frombuffer(row["learn"], np.uint8))[docs].astype(np.int64)
-        counts = np.add.reduceat(learn, np.cumsum(sizes) - sizes)
-        parts.append((np.frombuffer(row["words"], np.uint64), counts, sizes, docs))
-    words, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    total = np.bincount(place, np.concatenate([p[1] for p in parts]), len(words))
-    out, at = [], 0
-    for row, (own, _, sizes, docs) in zip(rows, parts, strict=True):
-        counts = np.repeat(total[place[at : at + len(own)]], sizes)
-        at += len(own)
-        n = len(row["ids"])
-        sums, known = np.bincount(docs, np.log10(counts + 0.1), n), np.bincount(docs, counts > 0, n)
-        out.append({"block": row["block"], "ids": row["ids"], "sums": sums.tobytes(), "known": known.tobytes(), "distinct": 0})
-    out[0]["distinct"] = int((total > 0).sum())
-    return pa.Table.from_pylist(out, _SHARD_SUMS)
-
-
-_SHARD_SUMS = pa.schema(
-    [("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sums", pa.binary()), ("known", pa.binary()), ("distinct", pa.int64())]
-)
-
-
-def _block_sums(group: pa.Table) -> pa.Table:
-    """Add up what the shards returned for the documents of one block."""
-    sums, known = (sum(np.frombuffer(x, np.float64) for x in group[c].to_pylist()) for c in ("sums", "known"))
-    ids = pa.array(group["ids"][0].as_py(), pa.int64())
-    distinct = np.zeros(len(ids), np.int64)
-    distinct[0] = sum(group["distinct"].to_pylist())
-    return pa.table([ids, pa.array(sums), pa.array(known.astype(np.int64)), pa.array(distinct)], ["doc_id", "base", "n_known", "distinct"])
+                hashes, word = np.unique(words.hashes.view(np.int64), return_inverse=True)
+                entries, counts = np.unique(word * len(part) + doc, return_counts=True)
+                word, doc = np.divmod(entries, len(part))
+                learned = np.bincount(word, counts * learn[at : at + len(part)][doc], len(hashes)).astype(np.int64)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "block": pa.array([block], pa.int64()),
+                        "ids": pa.array([batch.column(0).slice(at, len(part)).to_pylist()], pa.list_(pa.int64())),
+                        "words": pa.array([hashes], pa.list_(pa.int64())),
+                        "learned": pa.array([learned], pa.list_(pa.int64())),
+                        "places": pa.array([word.astype(np.uint32).tobytes()]),
+                        "docs": pa.array([doc.astype(np.uint32).tobytes()]),
+                        "counts": pa.array([counts.astype(np.uint32).tobytes()]),
+                    }
+                )
+
+    return rows.mapInArrow(
+        pack, "block long, ids array<long>, words array<long>, learned array<long>, places binary, docs binary, counts binary"
+    )
+
+
+def _block_sums(block: pa.Table, totals: pa.Table) -> pa.Table:
+    """Give each document of a block the sum of log10(total + 0.1) over its words, and the number of those with a total."""
+    row = block.slice(0, 1)
+    words, total = totals["word"].to_numpy(), totals["total"].to_numpy()
+    order = np.argsort(words)
+    total = total[order][np.searchsorted(words[order], row["words"].combine_chunks().flatten().to_numpy())]
+    places, docs, counts = (np.frombuffer(row[c][0].as_py(), np.uint32).astype(np.int64) for c in ("places", "docs", "counts"))
+    ids = row["ids"].combine_chunks().flatten()
+    base = np.bincount(docs, counts * np.log10(total + 0.1)[places], len(ids))
+    known = np.bincount(docs, counts * (total > 0)[places], len(ids)).astype(np.int64)
+    return pa.table([ids, pa.array(base), pa.array(known)], ["doc_id", "base", "n_known"])
 
 
 def score_corpus(
@@ -237,7 +210,7 @@ def score_corpus(
     texts hold), train_tokens, base_score (log10, counts plus 0.1) and score (the
     character model's log10 probability of the whole text). A null text counts as
     empty. Rows with the same id, or with null ids, count as one document: their
-    values are sums. ``folder`` takes an intermediate table.
+    values are sums. ``folder`` takes intermediate tables.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -245,13 +218,19 @@ def score_corpus(
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
         F.coalesce(F.expr(learn), F.lit(False)).alias("learn"),
     )
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_shard = _packed_words(rows, shards).groupBy("shard").applyInArrow(
-        _shard_sums, "block long, ids array<long>, sums binary, known binary, distinct long"
+    _packed_words(rows).write.mode("overwrite").parquet(f"{folder}/blocks")
+    words = spark.read.parquet(f"{folder}/blocks").select("block", F.explode(F.arrays_zip("words", "learned")).alias("x"))
+    words = words.select("block", F.col("x.words").alias("word"), F.col("x.learned").alias("n"))
+    words.groupBy("word").agg(F.sum("n").alias("total")).write.mode("overwrite").parquet(f"{folder}/totals")
+    totals = spark.read.parquet(f"{folder}/totals")
+    found = words.join(totals, "word").select("block", "word", "total")
+    sums = (
+        spark.read.parquet(f"{folder}/blocks")
+        .drop("learned")
+        .groupBy("block")
+        .cogroup(found.groupBy("block"))
+        .applyInArrow(_block_sums, "doc_id long, base double, n_known long")
     )
-    sums = by_shard.groupBy("block").applyInArrow(_block_sums, "doc_id long, base double, n_known long, distinct long")
-    sums.write.mode("overwrite").parquet(folder)
-    sums = spark.read.parquet(folder)
 
     counts = _gram_counts(rows.where("learn").select("text"))
     total = rows.where("learn").agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
@@ -277,7 +256,7 @@ def score_corpus(
     scored = rows.mapInArrow(score, "doc_id long, n_tokens long, score double, learn boolean")
     sizes = rows.mapInArrow(_token_totals, "tokens long, ends long").agg(F.sum("tokens"), F.sum("ends")).first()
     train_tokens, ends = sizes[0] or 0, sizes[1] or 0
-    distinct = (sums.agg(F.sum("distinct")).first()[0] or 0) + (ends > 0)
+    distinct = totals.where("total > 0").count() + (ends > 0)
     scale = float(np.log10(train_tokens + 0.1 * (distinct + 1)))
     end = float(np.log10(ends + 0.1))
     both = scored.select("doc_id", "n_tokens", "score", F.lit(end).alias("base"), F.lit(int(ends > 0)).cast("long").alias("n_known"))
