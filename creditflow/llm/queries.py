@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.llm.contamination import find_passages
+from creditflow.llm.importance import resample
 from creditflow.llm.language_model import score_corpus
 from creditflow.llm.near_duplicates import near_duplicates
 from creditflow.llm.packing import pack_documents
@@ -22,12 +23,20 @@ from creditflow.llm.sharding import even_tree, place_documents
 from creditflow.llm.token_files import read_token_files, write_token_files
 from creditflow.llm.token_lengths import context_totals, length_histogram
 from creditflow.llm.toxicity import ToxicityModel, learn_toxicity, with_toxicity
+from creditflow.llm.urls import Rule, judge_pages
 from creditflow.session import job_root
 from creditflow.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+PAGE_RULES = [
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer in the folder that TOKENIZER_DIR names."""
@@ -140,3 +149,21 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens that each context limit keeps or cuts."""
     return context_totals(length_histogram(documents(spark, data_dir), tokenizer_file(BYTE_VOCABULARY)))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    drawn = resample(
+        documents(spark, data_dir),
+        read_table(spark, data_dir, "benchmark"),
+        scratch_folder(spark, "importance"),
+        percent=10,
+        longest=1,
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_pages(pages, PAGE_RULES, scratch_folder(spark, "urls")).select("page_id", "host", "path", "rule", "verdict")
