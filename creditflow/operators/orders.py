@@ -163,27 +163,29 @@ def order_latency(messages: DataFrame) -> DataFrame:
     return order_table(messages).select(*MESSAGE_KEY, "order_id", "latency_s")
 
 
-def judged_messages(messages: DataFrame) -> DataFrame:
-    """Notifications and rejects, each message once, in one narrow table.
+def judge_each(messages: DataFrame) -> DataFrame:
+    """Every message once, in one narrow table.
 
     Valid notifications carry their typed order columns and a NULL reason;
-    rejected messages keep their raw value and reason. Other services are
-    left out. One scan and one de-duplication feed every output of a rebuild.
+    rejected messages keep their raw value and reason. Messages of other
+    services are marked by ``counts`` being false.
     """
     classified = classify(messages)
-    keep = F.col("is_notification") | F.col("reason").isNotNull()
-    return (
-        classified.select(
-            *ENVELOPE,
-            keep.alias("_keep"),
-            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-            "reason",
-            *_typed_order_columns(),
-        )
-        .transform(first_copies)
-        .where(F.col("_keep"))
-        .drop("_keep")
-    )
+    return classified.select(
+        *ENVELOPE,
+        (F.col("is_notification") | F.col("reason").isNotNull()).alias("counts"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        "reason",
+        *_typed_order_columns(),
+    ).transform(first_copies)
+
+
+def judged_messages(messages: DataFrame) -> DataFrame:
+    """Notifications and rejects of ``judge_each``, other services left out.
+
+    One scan and one de-duplication feed every output of a rebuild.
+    """
+    return judge_each(messages).where("counts").drop("counts")
 
 
 def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,6 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +22,8 @@ from creditflow.sinks import versioned as V
 from creditflow.sources import dictionary as D
 from creditflow.sources import offsets as OFF
 from creditflow.sources import tables as TB
-from creditflow.streaming.consumed import offset_ranges, unseen
+from creditflow.streaming.consumed import merged, offset_ranges, unseen
+from creditflow.streaming.metrics_job import read_counters, rebuild_outputs
 
 STORE_SCHEMA = T.StructType(
     [
@@ -52,19 +51,6 @@ def _root(spark: SparkSession, out_root: str | None, name: str, data_dir: str) -
     return job_root(spark, name, dataset_tag(data_dir))
 
 
-def _judged_table(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Judge every message once, write the narrow result, and read it back.
-
-    The written table cuts the lineage: every later output scans it instead
-    of decoding the raw log again, and a lost executor costs a re-read of
-    this table, not a re-parse of the whole log.
-    """
-    messages = TB.read_messages(spark, data_dir)
-    judged = O.judged_messages(messages)
-    V.replace_table(spark, f"{root}/judged", judged)
-    return V.read_current(spark, f"{root}/judged")
-
-
 def order_rejects(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Replace the quarantine table with every rejected message and its reason; returns it."""
     root = _root(spark, out_root, "quarantine", data_dir)
@@ -144,35 +130,18 @@ def compact_deltas(spark: SparkSession, table_root: str, deltas: DataFrame) -> D
 
 
 def metrics_backfill(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Rebuild every metric output from the whole log in one batch.
+    """Rebuild every metric output from the whole log; returns the counters.
 
-    Writes the quarantine, both delta tables, the top-10 snapshot and the six
-    counters, each replaced in one step; returns the counters.
+    Writes the quarantine, both increment tables, the top-10 snapshot, the six
+    counters and the counted offsets, and replaces them in one step. With the
+    streaming job's ``out_root`` they take the place of what the stream stored,
+    and the stream can go on.
     """
     root = _root(spark, out_root, "metrics_backfill", data_dir)
-    judged = _judged_table(spark, data_dir, root)
-    orders, rejects = O.split_judged(judged)
-    orders = DL.with_ten_second_batch(orders)
-    dictionary = D.province_dictionary(TB.read_table(spark, data_dir, TB.PROVINCE_LINES))
-
-    def ranking() -> None:
-        delta_table.replace_all(
-            spark, f"{root}/province_order_deltas", DL.province_order_deltas(orders, dictionary)
-        )
-        province = delta_table.read_all(spark, f"{root}/province_order_deltas", DL.PROVINCE_DELTA_SCHEMA)
-        V.replace_table(spark, f"{root}/top10_snapshot", DL.top10_from_deltas(province))
-
-    # Every output reads the judged table; their Spark jobs run side by side.
-    steps = [
-        lambda: V.replace_table(spark, f"{root}/quarantine", rejects),
-        lambda: delta_table.replace_all(spark, f"{root}/hourly_money_deltas", DL.hourly_money_deltas(orders)),
-        lambda: V.replace_table(spark, f"{root}/counters", C.counter_table(orders)),
-        ranking,
-    ]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for done in [pool.submit(step) for step in steps]:
-            done.result()
-    return V.read_current(spark, f"{root}/counters")
+    rebuild_outputs(
+        spark, root, lambda: TB.read_messages(spark, data_dir), lambda: TB.read_table(spark, data_dir, TB.PROVINCE_LINES)
+    )
+    return read_counters(spark, root)
 
 
 # ----------------------------------------------------------------- counter store
@@ -243,7 +212,7 @@ def _current_entries(spark: SparkSession, store: str) -> DataFrame:
 def merge_messages(spark: SparkSession, store: str, data_dir: str, messages: DataFrame) -> None:
     """Add the counters of those messages that the store hasn't merged yet."""
     state = _store_state(spark, store, data_dir)
-    fresh = unseen(messages, state[1].where(F.col("log_id").isNull()))
+    fresh = unseen(messages, merged(state[1].where(F.col("log_id").isNull())))
     ranges = offset_ranges(fresh.where(F.col("msg_offset").isNotNull()))
     if ranges.isEmpty():
         return

@@ -1,14 +1,26 @@
-"""Which offsets each streaming batch has consumed.
+"""Which offsets of a topic have been consumed, as ranges.
 
 A topic can deliver a message again, in the same batch or much later, and in
-any order. Ranges of consumed offsets, kept for each batch, tell such copies
-from new messages at the cost of a few rows per topic partition.
+any order. Ranges of consumed offsets tell such copies from new messages. Their
+number grows with the gaps between offsets, not with the messages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from creditflow.operators.enrich import BROADCAST_MAX_BYTES, small_enough_to_broadcast
+
+CONSUMED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("first_offset", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+    ]
+)
 
 _PARTITION = ["topic", "msg_partition"]
 
@@ -41,13 +53,26 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
     return merged(merged(offsets, "_stretch"))
 
 
-def unseen(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Messages whose offsets lie in none of the ranges."""
-    r = F.broadcast(merged(ranges).toDF("_topic", "_partition", "_first", "_end"))  # a few rows per topic partition
+def unseen(messages: DataFrame, ranges: DataFrame, max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Messages whose offsets lie in none of the ranges.
+
+    Ranges beyond ``max_broadcast_bytes``, as a log with very many gaps gives,
+    aren't sent to every task: both sides then meet by stretches of offsets.
+    """
+    r = ranges.select(*CONSUMED_SCHEMA.names).toDF("_topic", "_partition", "_first", "_end")
     covered = (
         (F.col("topic") == F.col("_topic"))
         & (F.col("msg_partition") == F.col("_partition"))
         & (F.col("msg_offset") >= F.col("_first"))
         & (F.col("msg_offset") < F.col("_end"))
     )
-    return messages.join(r, covered, "left_anti")
+    if small_enough_to_broadcast(r, max_broadcast_bytes):
+        return messages.join(F.broadcast(r), covered, "left_anti")
+    stretches = F.sequence(F.floor(F.col("_first") / _STRETCH), F.floor((F.col("_end") - 1) / _STRETCH))
+    same_stretch = F.floor(F.col("msg_offset") / _STRETCH) == F.col("_stretch")
+    return messages.join(r.withColumn("_stretch", F.explode(stretches)), covered & same_stretch, "left_anti")
+
+
+def offsets_in(ranges: DataFrame) -> int:
+    """How many offsets some ranges cover; ranges that overlap count once."""
+    return merged(ranges).agg(F.sum(F.col("end_offset") - F.col("first_offset"))).first()[0] or 0

@@ -3,42 +3,42 @@
 Each micro-batch is decoded and validated once, kept in memory for the
 duration of the batch, and fanned out to:
 
-* the reject quarantine (rows of this batch),
+* the reject quarantine,
 * increments of the six dashboard counters,
 * increments of the province order and hourly revenue tables,
-* the cumulative (province, day) totals and the top-10 snapshot, and
-* last, the next offset of every partition read, per consumer group.
-
-All per-batch outputs are keyed by the batch id and rewritten on replay, and
-the cumulative totals of batch N are derived from those of the last batch
-before N, so a batch that runs again after a restart produces the same
-outputs instead of adding twice. Late messages count in their old buckets:
-there is no watermark and no state is ever dropped.
+* the top-10 snapshot over all increments, and
+* the ranges of offsets counted so far.
+
+All of these change in one commit. Messages whose offsets are in the committed
+ranges are left out of a batch, so whatever runs again adds nothing: a batch
+after a restart, a copy that arrives late, or the stretch of the log that a
+rebuild has counted meanwhile (``rebuild_outputs``). Late messages count in
+their old buckets: there is no watermark and no state is ever dropped. When a
+table has many increments, a batch folds them together before it adds its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from creditflow.functions.parsing import ten_second_batch
 from creditflow.operators import counters as C
 from creditflow.operators import deltas as DL
 from creditflow.operators import orders as O
-from creditflow.operators.metrics import rank_top10_pairs
-from creditflow.sinks import delta_table
-from creditflow.sinks import versioned as V
+from creditflow.sinks.table_set import Commit, Overtaken, TableSet
 from creditflow.sources import dictionary as D
 from creditflow.sources.offsets import tp_key
-from creditflow.streaming.consumed import offset_ranges, unseen
+from creditflow.streaming.consumed import CONSUMED_SCHEMA, merged, offset_ranges, offsets_in, unseen
 
-COUNTER_DELTA_SCHEMA = T.StructType(
+COUNTER_SCHEMA = T.StructType(
     [
-        T.StructField("batch_id", T.LongType()),
         T.StructField("metric", T.StringType()),
         T.StructField("bucket", T.StringType()),
         T.StructField("value", T.DecimalType(38, 2)),
@@ -46,7 +46,6 @@ COUNTER_DELTA_SCHEMA = T.StructType(
 )
 QUARANTINE_SCHEMA = T.StructType(
     [
-        T.StructField("batch_id", T.LongType()),
         T.StructField("topic", T.StringType()),
         T.StructField("msg_partition", T.IntegerType()),
         T.StructField("msg_offset", T.LongType()),
@@ -55,158 +54,146 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-OFFSET_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("group_id", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("msg_partition", T.IntegerType()),
-        T.StructField("tp_key", T.StringType()),
-        T.StructField("next_offset", T.LongType()),
-    ]
-)
-CONSUMED_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("msg_partition", T.IntegerType()),
-        T.StructField("first_offset", T.LongType()),
-        T.StructField("end_offset", T.LongType()),
-    ]
-)
-TOTALS_SCHEMA = T.StructType(
+SNAPSHOT_SCHEMA = T.StructType(
     [
+        T.StructField("rank", T.IntegerType()),
         T.StructField("province", T.StringType()),
         T.StructField("day", T.StringType()),
         T.StructField("orders", T.LongType()),
-        T.StructField("success_orders", T.LongType()),
+        T.StructField("success_rate", T.DoubleType()),
     ]
 )
 
-
-# Versions of the running totals and the snapshot kept behind the newest, for readers
-# still on an older one.
-KEEP_VERSIONS = 3
-
-
-class Outputs:
-    """Folders of the job's outputs under one root."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.quarantine = f"{self.root}/quarantine"
-        self.counters = f"{self.root}/counter_deltas"
-        self.province_deltas = f"{self.root}/province_order_deltas"
-        self.hourly_deltas = f"{self.root}/hourly_money_deltas"
-        self.totals = f"{self.root}/province_totals"
-        self.snapshot = f"{self.root}/top10_snapshot"
-        self.offsets = f"{self.root}/offsets"
-        self.consumed = f"{self.root}/consumed_ranges"
-        self.checkpoint = f"{self.root}/_checkpoint"
+QUARANTINE, COUNTERS, PROVINCES, HOURS = "quarantine", "counters", "province_order_deltas", "hourly_money_deltas"
+SNAPSHOT, CONSUMED = "top10_snapshot", "consumed"
+SCHEMAS = {
+    QUARANTINE: QUARANTINE_SCHEMA,
+    COUNTERS: COUNTER_SCHEMA,
+    PROVINCES: DL.PROVINCE_DELTA_SCHEMA,
+    HOURS: DL.HOURLY_DELTA_SCHEMA,
+}
+#: Columns that identify a row of each table of increments; the other columns add up.
+KEYS = {COUNTERS: ["metric", "bucket"], PROVINCES: ["province", "day"], HOURS: ["hour"]}
+
+#: Stands for all batches whose increments have been folded together.
+FOLDED = -1
+
+
+def fold(name: str, rows: DataFrame) -> DataFrame:
+    """Increments added up over all batches; rows of other tables as they are."""
+    if name not in KEYS:
+        return rows
+    sums = [f for f in SCHEMAS[name] if f.name not in (*KEYS[name], "batch_id")]
+    totals = rows.groupBy(*KEYS[name]).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums))
+    return totals.withColumn("batch_id", F.lit(FOLDED).cast("long")).select(*SCHEMAS[name].names)
+
+
+def outputs_with(
+    tables: TableSet, base: Commit, judged: DataFrame, batch_id: Column, dictionary_lines: Callable[[], DataFrame] | None
+) -> dict[str, list[str]]:
+    """Write what judged messages add to the tables of ``base``; returns the folders of every table.
+
+    ``judged`` holds messages that ``base`` doesn't count yet, and should be
+    stored or cached: several jobs read it side by side. Without a dictionary,
+    only the quarantine and the counted offsets are kept.
+    """
+    orders, rejects = O.split_judged(judged.where("counts").drop("counts"))
+    orders = orders.withColumn("batch_id", batch_id)
+    rows = {QUARANTINE: rejects}
+    if dictionary_lines:
+        # The dictionary file is read again every time, so edits take effect.
+        dictionary = D.province_dictionary(dictionary_lines())
+        rows |= {
+            COUNTERS: C.counter_table(orders),
+            PROVINCES: DL.province_order_deltas(orders, dictionary),
+            HOURS: DL.hourly_money_deltas(orders),
+        }
+
+    def add(name: str) -> dict[str, list[str]]:
+        schema = SCHEMAS[name]
+        added = rows[name].select(*schema.names)
+        return {name: tables.extended(base, name, added, schema, lambda old: fold(name, old), whole=name in KEYS)}
+
+    def add_provinces_and_rank() -> dict[str, list[str]]:
+        added = add(PROVINCES)
+        ranked = DL.top10_from_deltas(tables.read_folders(added[PROVINCES], DL.PROVINCE_DELTA_SCHEMA))
+        return added | {SNAPSHOT: [tables.write(SNAPSHOT, ranked)]}
+
+    def add_offsets() -> dict[str, list[str]]:
+        before = tables.read(CONSUMED, CONSUMED_SCHEMA, base)
+        return {CONSUMED: [tables.write(CONSUMED, merged(before.unionByName(offset_ranges(judged))))]}
+
+    steps = [add_offsets, *(add_provinces_and_rank if name == PROVINCES else partial(add, name) for name in rows)]
+    written: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for done in [pool.submit(step) for step in steps]:
+            written |= done.result()
+    return written
 
 
 class MetricsBatchWriter:
-    """``foreachBatch`` function writing every output of one micro-batch."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        outputs: Outputs,
-        dictionary_lines: Callable[[], DataFrame],
-        group_id: str,
-    ):
-        self.spark = spark
-        self.out = outputs
+    """``foreachBatch`` function that adds one micro-batch to every output."""
+
+    def __init__(self, spark: SparkSession, out_root: str, dictionary_lines: Callable[[], DataFrame] | None):
+        self.tables = TableSet(spark, out_root)
         self.dictionary_lines = dictionary_lines
-        self.group_id = group_id
-        # Versions of the totals and the snapshot written by this writer in this
-        # run; all but the newest few are deleted as the stream advances.
-        self._written: dict[str, list[int]] = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Copies of messages that other batches have counted are left out; copies
-        # within the batch are dropped while judging.
-        consumed = delta_table.read_all(self.spark, self.out.consumed, CONSUMED_SCHEMA)
-        fresh = unseen(batch, consumed.where(F.col("batch_id") != batch_id))
-        judged = O.judged_messages(fresh).persist()
+        while not self._added(batch, F.lit(batch_id).cast("long")):
+            pass  # another writer was first; look again at what is left to count
+
+    def _added(self, batch: DataFrame, batch_id: Column) -> bool:
+        tables, base = self.tables, self.tables.current()
+        judged = O.judge_each(unseen(batch, tables.read(CONSUMED, CONSUMED_SCHEMA, base))).persist()
         try:
-            self._write(judged, batch_id)
-            self._write_positions(batch, batch_id)
+            if judged.isEmpty():
+                return True
+            written = outputs_with(tables, base, judged, batch_id, self.dictionary_lines)
         finally:
             judged.unpersist()
-
-    def _write(self, judged: DataFrame, batch_id: int) -> None:
-        spark, out = self.spark, self.out
-        bid = F.lit(batch_id).cast("long")
-        orders, rejects = O.split_judged(judged)
-        orders = orders.withColumn("batch_id", bid)
-        # The dictionary file is read again for every batch, so edits take effect.
-        dictionary = D.province_dictionary(self.dictionary_lines())
-        province = DL.province_order_deltas(orders, dictionary)
-
-        # The quarantine write fills the batch cache; the other outputs are then
-        # independent reads of it, whose Spark jobs run side by side.
-        delta_table.write_batch(spark, out.quarantine, rejects.withColumn("batch_id", bid), batch_id)
-        steps = [
-            lambda: delta_table.write_batch(
-                spark, out.counters, C.counter_table(orders).withColumn("batch_id", bid), batch_id
-            ),
-            lambda: delta_table.write_batch(spark, out.hourly_deltas, DL.hourly_money_deltas(orders), batch_id),
-            lambda: delta_table.write_batch(spark, out.province_deltas, province, batch_id),
-            lambda: self._write_totals_and_snapshot(province, batch_id),
-        ]
-        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-            for done in [pool.submit(step) for step in steps]:
-                done.result()
-
-    def _write_positions(self, batch: DataFrame, batch_id: int) -> None:
-        """Offsets the batch has read, other services' messages included.
-
-        They go last: a batch counts as consumed only after its outputs.
-        """
-        spark, out = self.spark, self.out
-        bid = F.lit(batch_id).cast("long")
-        ranges = offset_ranges(batch).withColumn("batch_id", bid)
-        delta_table.write_batch(spark, out.consumed, ranges.select(*CONSUMED_SCHEMA.names), batch_id)
-        stored = delta_table.read_all(spark, out.consumed, CONSUMED_SCHEMA).where(F.col("batch_id") == batch_id)
-        positions = (
-            stored.groupBy("topic", "msg_partition")
-            .agg(F.max("end_offset").alias("next_offset"))
-            .select(
-                bid.alias("batch_id"),
-                F.lit(self.group_id).alias("group_id"),
-                "topic",
-                "msg_partition",
-                tp_key().alias("tp_key"),
-                "next_offset",
-            )
-        )
-        delta_table.write_batch(spark, out.offsets, positions, batch_id)
-
-    def _write_totals_and_snapshot(self, province: DataFrame, batch_id: int) -> None:
-        """Cumulative (province, day) totals after this batch, and the top 10 over them.
-
-        The totals of batch N are those of the last earlier batch plus batch N's
-        increments, so a replayed batch derives the same totals again.
-        """
-        spark, out = self.spark, self.out
-        previous = V.latest_version_before(spark, out.totals, batch_id)
-        running = province.select(*TOTALS_SCHEMA.names)
-        if previous is not None:
-            earlier = spark.read.schema(TOTALS_SCHEMA).parquet(V.version_path(out.totals, previous))
-            running = earlier.unionByName(running)
-        totals = DL.compact_province_deltas(running)
-        # Both are small; the snapshot ranks the same totals instead of reading them back.
-        self._write_version(out.totals, batch_id, totals.coalesce(1))
-        self._write_version(out.snapshot, batch_id, rank_top10_pairs(totals).coalesce(1))
-
-    def _write_version(self, root: str, batch_id: int, df: DataFrame) -> None:
-        """Commit a batch's version once; drop this run's versions beyond the newest few."""
-        written = self._written.setdefault(root, [])
-        if V.write_version_once(self.spark, root, batch_id, df):
-            written.append(batch_id)
-        while len(written) > KEEP_VERSIONS:
-            V.drop_version(self.spark, root, written.pop(0))
+        try:
+            tables.commit(base, written)
+        except Overtaken:
+            tables.discard(written, base)
+            return False
+        return True
+
+
+def rebuild_outputs(
+    spark: SparkSession, out_root: str, read_log: Callable[[], DataFrame], dictionary_lines: Callable[[], DataFrame]
+) -> None:
+    """Replace everything the streaming job has stored by a fresh count of the whole log.
+
+    The stream may be stopped, or go on meanwhile. What it counts beyond the log
+    as first read is counted here too, from the log as it is then; a log that
+    lacks such messages raises a ValueError and changes nothing. Afterwards the
+    stream leaves out what the rebuild has counted. Increments carry the
+    ten-second batch of their messages.
+    """
+    tables, new = TableSet(spark, out_root), Commit(-1, {})
+    while True:
+        counted = tables.read(CONSUMED, CONSUMED_SCHEMA, new)
+        # The stored table cuts the lineage: outputs scan it instead of decoding the log again.
+        stored = tables.write("judged", O.judge_each(unseen(read_log(), counted)))
+        judged = spark.read.parquet(f"{tables.root}/{stored}")
+        grown = not judged.isEmpty()
+        if grown or not new.tables:
+            new = Commit(-1, outputs_with(tables, new, judged, ten_second_batch("msg_ts"), dictionary_lines))
+        tables.discard({"judged": [stored]}, new)
+        while True:
+            base = tables.current()
+            own, streamed = (tables.read(CONSUMED, CONSUMED_SCHEMA, at) for at in (new, base))
+            missing = offsets_in(own.unionByName(streamed)) - offsets_in(own)
+            if missing:
+                break
+            try:
+                tables.commit(base, new.tables)
+                return
+            except Overtaken:
+                continue
+        if not grown:
+            tables.discard(new.tables, base)
+            raise ValueError(f"the log lacks {missing} messages that the stream has counted")
 
 
 def start_metrics_stream(
@@ -214,7 +201,6 @@ def start_metrics_stream(
     source: DataFrame,
     out_root: str,
     dictionary_lines: Callable[[], DataFrame],
-    group_id: str = "metrics-g1",
     available_now: bool = False,
     batch_interval: str = "10 seconds",
     writer: Callable[[DataFrame, int], None] | None = None,
@@ -224,9 +210,8 @@ def start_metrics_stream(
     ``available_now`` drains what is available and stops (catch-up runs and
     tests); otherwise a batch starts every ``batch_interval``.
     """
-    out = Outputs(out_root)
-    process = writer or MetricsBatchWriter(spark, out, dictionary_lines, group_id)
-    w = source.writeStream.foreachBatch(process).option("checkpointLocation", out.checkpoint)
+    process = writer or MetricsBatchWriter(spark, out_root, dictionary_lines)
+    w = source.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_root.rstrip('/')}/_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=batch_interval)
     return w.start()
 
@@ -234,36 +219,40 @@ def start_metrics_stream(
 # ------------------------------------------------------------------ readers
 
 
+def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """Rows of one output, as of the latest commit."""
+    return TableSet(spark, out_root).read(name, SCHEMAS[name])
+
+
 def read_counters(spark: SparkSession, out_root: str) -> DataFrame:
     """Current value of the six counters: increments summed over all batches."""
-    deltas = delta_table.read_all(spark, Outputs(out_root).counters, COUNTER_DELTA_SCHEMA)
-    return deltas.groupBy("metric", "bucket").agg(F.sum("value").cast("decimal(38,2)").alias("value"))
+    return fold(COUNTERS, read_output(spark, out_root, COUNTERS))
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     """Quarantined messages, each once even if delivered in several batches."""
-    rows = delta_table.read_all(spark, Outputs(out_root).quarantine, QUARANTINE_SCHEMA)
-    return rows.drop("batch_id").dropDuplicates(["topic", "msg_partition", "msg_offset"])
+    return read_output(spark, out_root, QUARANTINE)
 
 
-def read_province_deltas(spark: SparkSession, out_root: str) -> DataFrame:
-    return delta_table.read_all(spark, Outputs(out_root).province_deltas, DL.PROVINCE_DELTA_SCHEMA)
+def read_province_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """Orders and successes per province and day: increments summed over all batches."""
+    return fold(PROVINCES, read_output(spark, out_root, PROVINCES)).drop("batch_id")
 
 
-def read_hourly_deltas(spark: SparkSession, out_root: str) -> DataFrame:
-    return delta_table.read_all(spark, Outputs(out_root).hourly_deltas, DL.HOURLY_DELTA_SCHEMA)
+def read_hourly_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """Successful orders and amount per hour: increments summed over all batches."""
+    return fold(HOURS, read_output(spark, out_root, HOURS)).drop("batch_id")
 
 
-def read_snapshot(spark: SparkSession, out_root: str) -> DataFrame | None:
-    return V.read_current(spark, Outputs(out_root).snapshot)
+def read_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
+    return TableSet(spark, out_root).read(SNAPSHOT, SNAPSHOT_SCHEMA)
 
 
-def read_positions(spark: SparkSession, out_root: str) -> DataFrame:
-    """Stored next offset per consumer group and topic partition."""
-    rows = delta_table.read_all(spark, Outputs(out_root).offsets, OFFSET_SCHEMA)
-    return rows.groupBy("group_id", "topic", "msg_partition", "tp_key").agg(
-        F.max("next_offset").alias("next_offset")
-    )
+def read_positions(spark: SparkSession, out_root: str, group_id: str = "metrics-g1") -> DataFrame:
+    """Next offset of each topic partition, in the form that consumer groups save."""
+    ranges = TableSet(spark, out_root).read(CONSUMED, CONSUMED_SCHEMA)
+    ends = ranges.groupBy("topic", "msg_partition").agg(F.max("end_offset").alias("next_offset"))
+    return ends.select(F.lit(group_id).alias("group_id"), "topic", "msg_partition", tp_key().alias("tp_key"), "next_offset")
 
 
 def read_daily_kpis(spark: SparkSession, out_root: str) -> DataFrame:
@@ -286,34 +275,12 @@ def read_daily_kpis(spark: SparkSession, out_root: str) -> DataFrame:
 def start_quarantine_stream(
     source: DataFrame, out_root: str, available_now: bool = False, batch_interval: str = "10 seconds"
 ) -> StreamingQuery:
-    """Route rejected messages to the quarantine as they arrive, keyed by batch id.
+    """Route rejected messages to the quarantine as they arrive, each once; no other output is kept.
 
     Validation never raises: a bad message becomes a quarantine row and the
-    rest of its batch is unaffected. Rewriting a batch replaces its rows.
+    rest of its batch is unaffected.
     """
-    out = Outputs(out_root)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rejects = O.order_rejects(batch)
-        rows = rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        delta_table.write_batch(batch.sparkSession, out.quarantine, rows, batch_id)
-
-    w = source.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out.root}/_quarantine_checkpoint")
+    process = MetricsBatchWriter(source.sparkSession, out_root, dictionary_lines=None)
+    w = source.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_root.rstrip('/')}/_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=batch_interval)
     return w.start()
-
-
-def compact_counters(spark: SparkSession, out_root: str) -> DataFrame:
-    """Fold the counter increments of all batches into one row per (metric, bucket).
-
-    The newest batch stays as it is, since a restart may run it again. Older
-    batches are folded under an id that no batch has, so a batch written again
-    replaces only its own rows. Readers see the same totals before and after.
-    Run it while the stream is stopped: a batch committed during compaction
-    would land in the version being replaced.
-    """
-    root = Outputs(out_root).counters
-    deltas = delta_table.with_old_batches_folded(delta_table.read_all(spark, root, COUNTER_DELTA_SCHEMA))
-    folded = deltas.groupBy("metric", "bucket", "batch_id").agg(F.sum("value").cast("decimal(38,2)").alias("value"))
-    delta_table.replace_all(spark, root, folded.select(*COUNTER_DELTA_SCHEMA.names))
-    return read_counters(spark, out_root)

@@ -8,6 +8,7 @@ from creditflow.plans import rebuild
 from creditflow.sinks import delta_table
 from creditflow.sinks import versioned as V
 from creditflow.operators.deltas import PROVINCE_DELTA_SCHEMA
+from creditflow.streaming.metrics_job import PROVINCES, read_output
 
 
 def _rows(df):
@@ -50,9 +51,9 @@ def test_backfill_twice_gives_the_same_outputs(spark, data_root, scratch_dir):
     data = f"{data_root}/sf0.001"
     out = f"{scratch_dir}/backfill"
     first = _rows(rebuild.metrics_backfill(spark, data, out))
-    deltas = _rows(delta_table.read_all(spark, f"{out}/province_order_deltas", PROVINCE_DELTA_SCHEMA))
+    deltas = _rows(read_output(spark, out, PROVINCES))
     assert _rows(rebuild.metrics_backfill(spark, data, out)) == first
-    assert _rows(delta_table.read_all(spark, f"{out}/province_order_deltas", PROVINCE_DELTA_SCHEMA)) == deltas
+    assert _rows(read_output(spark, out, PROVINCES)) == deltas
 
 
 def test_batch_rewrite_replaces_its_rows(spark, scratch_dir):

@@ -56,17 +56,10 @@ def test_metrics_stream_equals_batch(spark, log_dir, scratch_dir):
     _same(MJ.read_quarantine(spark, f"{scratch_dir}/out"), O.order_rejects(messages))
     dictionary = province_dictionary(lines())
     _same(MJ.read_snapshot(spark, f"{scratch_dir}/out"), M.province_top10(orders, dictionary))
-    deltas = MJ.read_province_deltas(spark, f"{scratch_dir}/out")
+    deltas = MJ.read_output(spark, f"{scratch_dir}/out", MJ.PROVINCES)
     assert deltas.select("batch_id").distinct().count() == 4
-    summed = deltas.groupBy("province", "day").agg(F.sum("orders").alias("orders"))
-    _same(summed, M.province_daily_orders(orders, dictionary).select("province", "day", "orders"))
-    hourly = MJ.read_hourly_deltas(spark, f"{scratch_dir}/out").groupBy("hour").agg(
-        F.sum("success_orders").alias("success_orders"), F.sum("success_amount").alias("success_amount")
-    )
-    _same(hourly, M.hourly_revenue(orders))
-    snapshots = [n for n, ok in MJ.V.versions(spark, f"{scratch_dir}/out/top10_snapshot") if ok]
-    assert snapshots == [1, 2, 3]
-    _same(MJ.compact_counters(spark, f"{scratch_dir}/out"), C.counter_table(orders))
+    _same(MJ.read_province_totals(spark, f"{scratch_dir}/out"), M.province_daily_orders(orders, dictionary).drop("success_rate"))
+    _same(MJ.read_hourly_totals(spark, f"{scratch_dir}/out"), M.hourly_revenue(orders))
     positions = MJ.read_positions(spark, f"{scratch_dir}/out").select("topic", "msg_partition", "next_offset")
     ends = messages.groupBy("topic", "msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     _same(positions, ends)
@@ -75,8 +68,8 @@ def test_metrics_stream_equals_batch(spark, log_dir, scratch_dir):
 def test_restart_replays_batches_without_double_counting(spark, log_dir, scratch_dir):
     landing = _landing(spark, log_dir, scratch_dir)
     lines = _dictionary_reader(spark, log_dir)
-    out = MJ.Outputs(f"{scratch_dir}/out")
-    full = MJ.MetricsBatchWriter(spark, out, lines, "g")
+    out = f"{scratch_dir}/out"
+    full = MJ.MetricsBatchWriter(spark, out, lines)
 
     def stop_after_outputs(batch, batch_id):
         full(batch, batch_id)
@@ -85,15 +78,15 @@ def test_restart_replays_batches_without_double_counting(spark, log_dir, scratch
 
     for writer in (stop_after_outputs, None):
         q = MJ.start_metrics_stream(
-            spark, landing_stream(spark, landing, 1), out.root, lines, available_now=True, writer=writer
+            spark, landing_stream(spark, landing, 1), out, lines, available_now=True, writer=writer
         )
         try:
             q.awaitTermination()
         except Exception as err:
             assert "after outputs" in str(err)
     orders = O.order_table(TB.read_table(spark, log_dir, TB.MESSAGES))
-    _same(MJ.read_counters(spark, out.root), C.counter_table(orders))
-    _same(MJ.read_daily_kpis(spark, out.root), M.daily_kpis(orders))
+    _same(MJ.read_counters(spark, out), C.counter_table(orders))
+    _same(MJ.read_daily_kpis(spark, out), M.daily_kpis(orders))
 
 
 def test_live_aggregations_equal_batch(spark, log_dir, scratch_dir):
@@ -162,13 +155,103 @@ def test_copies_in_the_same_and_in_later_batches_count_once(spark, log_dir, scra
     ends = messages.groupBy("topic", "msg_partition").agg(F.max("msg_offset") + 1)
     _same(MJ.read_positions(spark, out).select("topic", "msg_partition", "next_offset"), ends)
 
-    # The last batch runs again after a compaction, as after a stop before its commit.
-    MJ.compact_counters(spark, out)
-    writer = MJ.MetricsBatchWriter(spark, MJ.Outputs(out), lines, "metrics-g1")
-    writer(messages.limit(100), 2)
+    # The last batch runs again, as after a stop before the stream noted it.
+    MJ.MetricsBatchWriter(spark, out, lines)(messages.limit(100), 2)
     _same(MJ.read_counters(spark, out), expected)
 
     live_out = f"{scratch_dir}/live"
     hourly = live.live_hourly_failures(live.stream_orders(landing_stream(spark, landing, 1)))
     live.start_update_stream(hourly, live_out, available_now=True).awaitTermination()
     _same(live.read_latest(spark, live_out, ["hour"]), M.failures_per_hour(O.order_table(messages)))
+
+
+def _outputs(spark, root):
+    return [
+        sorted(map(tuple, read(spark, root).collect()))
+        for read in (MJ.read_counters, MJ.read_province_totals, MJ.read_hourly_totals, MJ.read_snapshot, MJ.read_quarantine, MJ.read_positions)
+    ]
+
+
+def test_a_rebuild_half_way_through_the_stream(spark, log_dir, scratch_dir):
+    landing, lines, out = _landing(spark, log_dir, scratch_dir), _dictionary_reader(spark, log_dir), f"{scratch_dir}/out"
+    messages = TB.read_table(spark, log_dir, TB.MESSAGES)
+    early = messages.where("msg_ts < '2026-05-08'")
+    full = MJ.MetricsBatchWriter(spark, out, lines)
+
+    def stop_after_two(batch, batch_id):
+        if batch_id == 2:
+            raise Stop("half way")
+        full(batch, batch_id)
+
+    def stream(writer=None):
+        return MJ.start_metrics_stream(spark, landing_stream(spark, landing, 1), out, lines, available_now=True, writer=writer)
+
+    with pytest.raises(Exception, match="half way"):
+        stream(stop_after_two).awaitTermination()
+    stored = _outputs(spark, out)
+    with pytest.raises(ValueError, match="lacks"):
+        MJ.rebuild_outputs(spark, out, lambda: early.limit(10), lines)
+    assert _outputs(spark, out) == stored
+    # The log grows while the rebuild reads it, and the stream commits before the rebuild does.
+    reads = []
+
+    def growing_log():
+        reads.append(1)
+        if len(reads) == 1:
+            return early
+        return messages.where("msg_partition != 1 or msg_ts < '2026-05-12'").unionByName(spark.read.parquet(landing)) if len(reads) == 2 else messages
+
+    MJ.rebuild_outputs(spark, out, growing_log, lines)
+    stream().awaitTermination()
+    MJ.rebuild_outputs(spark, f"{scratch_dir}/whole", lambda: messages, lines)
+    whole = _outputs(spark, f"{scratch_dir}/whole")
+    assert _outputs(spark, out) == whole
+    orders = O.order_table(messages)
+    assert whole[0] == sorted(map(tuple, C.counter_table(orders).collect()))
+    MJ.rebuild_outputs(spark, out, lambda: messages, lines)
+    assert _outputs(spark, out) == whole
+
+
+def test_increments_are_folded_while_the_stream_runs(spark, log_dir, scratch_dir):
+    messages = TB.read_table(spark, log_dir, TB.MESSAGES).where("msg_offset % 5 = 0")
+    landing, lines, out = f"{scratch_dir}/landing", _dictionary_reader(spark, log_dir), f"{scratch_dir}/out"
+    publish_to_landing(messages, landing, files=20)
+    MJ.start_metrics_stream(spark, landing_stream(spark, landing, 1), out, lines, available_now=True).awaitTermination()
+    folders = MJ.TableSet(spark, out).current().tables
+    assert all(len(folders[name]) <= 8 for name in MJ.KEYS) and len(folders[MJ.QUARANTINE]) <= 14
+    before = _outputs(spark, out)
+    assert before[0] == sorted(map(tuple, C.counter_table(O.order_table(messages)).collect()))
+    MJ.MetricsBatchWriter(spark, out, lines)(messages, 19)
+    assert _outputs(spark, out) == before and MJ.TableSet(spark, out).current().tables == folders
+
+
+def test_offsets_with_many_gaps_are_not_broadcast(spark):
+    from creditflow.streaming.consumed import merged, offset_ranges, unseen
+
+    rows = spark.range(3_000_000, 3_020_000).selectExpr("'t' as topic", "cast(id % 2 as int) as msg_partition", "id as msg_offset")
+    seen = offset_ranges(rows.where("msg_offset % 3 = 0")).unionByName(
+        spark.createDataFrame([("t", 1, 0, 3_000_101), ("u", 0, 0, 9_000_000)], "topic string, msg_partition int, first_offset long, end_offset long")
+    )
+    left = unseen(rows, merged(seen), max_broadcast_bytes=0)
+    assert "Broadcast" not in left._jdf.queryExecution().optimizedPlan().toString()
+    _same(left, rows.where("msg_offset % 3 != 0 and not (msg_partition = 1 and msg_offset < 3000101)"))
+
+
+def test_the_audit_shows_changed_values(spark, log_dir, scratch_dir):
+    from creditflow.streaming.audit import OUTPUTS, audit_outputs
+
+    messages, out = TB.read_table(spark, log_dir, TB.MESSAGES), f"{scratch_dir}/out"
+    MJ.rebuild_outputs(spark, out, lambda: messages, _dictionary_reader(spark, log_dir))
+    right = audit_outputs(spark, out, messages).collect()
+    days = O.order_table(messages).select("day").distinct().count()
+    assert len(right) == len(OUTPUTS) * days and not any(r.difference for r in right)
+    assert all(r.recounted > 0 for r in right if r.output == "up_orders")
+    # Made up: a day without orders, and one order too many on another.
+    tables = MJ.TableSet(spark, out)
+    wrong = spark.createDataFrame([("up_orders", "20260503", 1), ("moneys", "20260601", 7)], "metric string, bucket string, value int")
+    base = tables.current()
+    folders = [*base.tables[MJ.COUNTERS], tables.write(MJ.COUNTERS, wrong.withColumn("value", F.col("value").cast("decimal(38,2)")))]
+    tables.commit(base, {MJ.COUNTERS: folders})
+    found = audit_outputs(spark, out, messages).where("difference != 0").collect()
+    assert sorted((r.day, r.output, int(r.difference)) for r in found) == [("20260503", "up_orders", 1), ("20260601", "moneys", 7)]
+    assert audit_outputs(spark, out, messages).where("day = '20260601'").count() == len(OUTPUTS)
