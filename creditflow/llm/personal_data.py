@@ -10,6 +10,7 @@ identifiers then marks every value that follows it, whatever it looks like.
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,8 +27,11 @@ SUPPORT = 3
 CONFIDENCE = 0.8
 ROUNDS = 3
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: What may stand before the @ of an e-mail address, and what must follow it.
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Every match begins with the first of its digits; starting there only keeps long numbers cheap.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -52,13 +56,28 @@ def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """Look outwards from each @, no further back than the last one or the last address."""
+    at, sign = 0, text.find("@")
+    while sign >= 0:
+        start = at + len(text[at:sign].rstrip(_MAILBOX))
+        domain = _DOMAIN.match(text, sign + 1) if start < sign else None
+        if domain:
+            yield Span("email", start, domain.end())
+        at = domain.end() if domain else sign + 1
+        sign = text.find("@", at)
+
+
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def formatted_spans(text: str) -> list[Span]:
     """Addresses and numbers in fixed formats, by kind and place."""
-    out = []
-    if "@" in text:
-        out += [Span("email", *m.span()) for m in _EMAIL.finditer(text)]
+    out = list(_emails(text))
     if _DIGIT.search(text):
-        out += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+        out += [Span("ip", *m.span()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 16 and 16 <= len(digits := _digits(m[0])) <= 19 and _passes_luhn(digits):
                 out.append(Span("card", *m.span()))

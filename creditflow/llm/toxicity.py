@@ -11,18 +11,20 @@ them, and scoring a text is a table lookup.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from creditflow.llm.words import chunks, read_words
 
-#: Labelled texts to learn from, for each class. They are the only rows that reach the driver.
+#: Labelled texts to learn from, for each class. One task holds them all.
 SAMPLE_PER_CLASS = 2500
 LANDMARKS = 128
 GAP_DISCOUNT = 0.6
@@ -36,6 +38,19 @@ _LETTER[97:123] = _LETTER[65:91] = np.arange(1, 27)
 _LETTER[128:192] = 27 + np.arange(64) % 5
 
 
+#: Letters that stand alone, one space apart: a word spelled out.
+_SPELLED_OUT = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){2,}(?!\S)")
+
+
+def _joined_letters(texts: pa.Array) -> pa.Array:
+    """The same texts with spelled-out words written together."""
+    some = pc.fill_null(pc.match_substring_regex(texts, r"(^|\s)\pL \pL \pL(\s|$)"), False)
+    if not pc.any(some).as_py():
+        return texts
+    joined = [_SPELLED_OUT.sub(lambda m: m[0].replace(" ", ""), t) for t in texts.filter(some).to_pylist()]
+    return pc.replace_with_mask(texts, some, pa.array(joined, texts.type))
+
+
 def _subsequences(words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each pair of gaps: where subsequences begin, which they are, and their discount."""
     letters = _LETTER[words.data]
@@ -74,7 +89,7 @@ class ToxicityModel:
         """Per text: the highest margin among its words, and the share of words above 0."""
         out = []
         for _, part in chunks(texts):
-            words = read_words(part)
+            words = read_words(_joined_letters(part))
             margins = np.append(self.margins(words), -3.0)
             begin, stop = words.bounds[:-1], words.bounds[1:]
             top = np.maximum.reduceat(margins, begin) if len(part) else margins[:0]
@@ -180,9 +195,19 @@ def learn_toxicity(
     ]
     sample = F.broadcast(chosen[0].unionAll(chosen[1]))  # bounded by SAMPLE_PER_CLASS
     texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("_text"))
-    rows = texts.join(sample, "_id").select("_id", "_text", "_toxic").collect()
-    rows.sort(key=lambda r: (r[0], r[2], r[1] or ""))
-    return fit([r[1] for r in rows], [r[2] for r in rows])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        rows.sort(key=lambda r: (r[0], r[2], r[1] or ""))
+        model = fit([r[1] for r in rows], [r[2] for r in rows])
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "bias": model.bias, "scale": list(model.scale)}])
+
+    # One task learns from the sample, so that its texts never reach the driver.
+    sampled = texts.join(sample, "_id").select("_id", "_text", "_toxic").repartition(1)
+    model = sampled.mapInArrow(train, "weights binary, bias double, scale array<double>").first()
+    if model is None:
+        return fit([], [])
+    return ToxicityModel(np.frombuffer(model.weights, np.float32), model.bias, tuple(model.scale))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
