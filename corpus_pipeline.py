@@ -25,17 +25,31 @@ from creditflow.llm.toxicity import with_toxicity
 from creditflow.sources.tables import read_table
 
 
+def _unused_name(docs: DataFrame, name: str) -> str:
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under one half, by a model learned from the folder's labels."""
-    scored = with_toxicity(docs, Q.toxicity_model(spark, data_dir), score="_toxicity")
-    return scored.where("_toxicity < 0.5").drop("_toxicity")
+    score = _unused_name(docs, "_toxicity")
+    scored = with_toxicity(docs, Q.toxicity_model(spark, data_dir), score=score)
+    return scored.where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates(docs, Q.scratch_folder(spark, "near_duplicates"), size=5, similarity=0.8)
-    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    """The first stored document of each group that shares 80 % of its five-word shingles.
+
+    Rows are told apart by their places in the stored table, as ids may repeat.
+    """
+    row = _unused_name(docs, "_row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    groups = near_duplicates(
+        numbered, Q.scratch_folder(spark, "near_duplicates"), size=5, similarity=0.8, doc_id=row
+    )
+    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias(row))
+    return numbered.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
