@@ -139,10 +139,7 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, size: int, similarity: float)
 
 
 def _rare_shingles(rows: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The rarest shingles of each text: as many as it takes to share one with any similar text.
-
-    ``close`` marks those that suffice against texts with at least as many shingles.
-    """
+    """The rarest shingles of each text, with their ranks: as many as it takes to share one with any similar text."""
     percent, shift = round(100 * similarity), np.uint64(64 - COUNTER_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +168,6 @@ def _rare_shingles(rows: DataFrame, size: int, similarity: float) -> DataFrame:
                     rare.append(own[np.lexsort((own, shared.value[own >> shift]))][:enough])
                 lengths = np.array([len(s) for s in sets])
                 kept = np.array([len(r) for r in rare])
-                close = lengths - -(-2 * percent * lengths // (100 + percent)) + 1
                 rank = np.arange(kept.sum()) - np.repeat(np.cumsum(kept) - kept, kept)
                 owner = np.repeat(np.arange(len(sets)), kept)
                 yield pa.RecordBatch.from_arrays(
@@ -179,16 +175,19 @@ def _rare_shingles(rows: DataFrame, size: int, similarity: float) -> DataFrame:
                         batch.column(0).slice(at, len(texts)).take(pa.array(owner)),
                         pa.array(lengths[owner]),
                         pa.array(np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)),
-                        pa.array(rank < close[owner]),
+                        pa.array(rank),
                     ],
-                    ["member", "length", "shingle", "close"],
+                    ["member", "length", "shingle", "rank"],
                 )
 
-    return rows.mapInArrow(choose, "member long, length long, shingle long, close boolean")
+    return rows.mapInArrow(choose, "member long, length long, shingle long, rank long")
 
 
 def _rare_pairs(rare: DataFrame, similarity: float) -> DataFrame:
-    """All (centre, member) pairs from different groups that share a rare shingle and may be similar by their sizes.
+    """All (centre, member) pairs from different groups that share a rare shingle and may be similar.
+
+    All texts rank shingles in one order. So what two texts share begins at their
+    first common shingle, and its ranks limit how much that can be.
 
     Members of a shingle's largest group are not paired among themselves, so the
     work grows with the pairs that must be tried and not with that group's square.
@@ -199,8 +198,7 @@ def _rare_pairs(rare: DataFrame, similarity: float) -> DataFrame:
     a = rare.join(largest.where("groups > 1"), "shingle").where("group != largest").alias("a")
     pairs = a.join(rare.alias("b"), "shingle").where(
         f"""a.group != b.group and (b.group = a.largest or a.member < b.member)
-        and 100 * least(a.length, b.length) >= {percent} * greatest(a.length, b.length)
-        and (a.close and a.length <= b.length or b.close and b.length <= a.length)"""
+        and {100 + percent} * least(a.length - a.rank, b.length - b.rank) >= {percent} * (a.length + b.length)"""
     )
     return pairs.select(F.least("a.member", "b.member").alias("centre"), F.greatest("a.member", "b.member").alias("member")).distinct()
 
@@ -300,7 +298,7 @@ def near_duplicates(
     if not buckets.isEmpty():
         mixed = rows.join(buckets.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi")
         rare = _rare_shingles(mixed, size, similarity).join(roots, F.col("member") == F.col("node"), "left")
-        rare = stored(rare.select("shingle", "member", "length", "close", F.coalesce("root", "member").alias("group")), "rare")
+        rare = stored(rare.select("shingle", "member", "length", "rank", F.coalesce("root", "member").alias("group")), "rare")
         before = tried.select(F.least("centre", "member").alias("centre"), F.greatest("centre", "member").alias("member"))
         pairs = stored(_rare_pairs(rare, similarity).join(before, ["centre", "member"], "left_anti"), "rare_pairs")
         found = stored(_confirmed(rows, pairs, size, similarity), "rare_links")
