@@ -1,4 +1,4 @@
-"""Dashboard counters in long form, and their merge into a stored counter set.
+"""Dashboard counters in long form.
 
 Six counters are kept per time bucket: orders, successful orders, successful
 amount and processing seconds per day, orders per minute and failed orders per
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.parsing import parse_finite_double
-
 # Counter names as the store keeps them, with their bucket granularity.
 DAY_ORDERS = "up_orders"
 DAY_SUCCESSES = "s_orders"
@@ -25,9 +23,9 @@ COUNTER_NAMES = (DAY_ORDERS, DAY_SUCCESSES, DAY_AMOUNT, DAY_SECONDS, MINUTE_ORDE
 VALUE = "decimal(38,2)"
 
 
-def minute_rollup(orders: DataFrame) -> DataFrame:
-    """All counter inputs per request minute; every coarser bucket re-aggregates it."""
-    return orders.groupBy("minute").agg(
+def minute_rollup(orders: DataFrame, *within: str) -> DataFrame:
+    """All counter inputs per request minute (and value of ``within``); every coarser bucket re-aggregates it."""
+    return orders.groupBy(*within, "minute").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("is_success")).alias("success_orders"),
         F.count_if(~F.col("is_success")).alias("failed_orders"),
@@ -36,7 +34,7 @@ def minute_rollup(orders: DataFrame) -> DataFrame:
     )
 
 
-def counters_from_minutes(minutes: DataFrame) -> DataFrame:
+def counters_from_minutes(minutes: DataFrame, *within: str) -> DataFrame:
     """``metric, bucket, value`` rows from a minute rollup; buckets without contribution omitted.
 
     Each minute row is expanded into its six contributions (to its day, its
@@ -60,51 +58,10 @@ def counters_from_minutes(minutes: DataFrame) -> DataFrame:
         # Minutes without failures add no failure bucket.
         item(HOUR_FAILURES, hour, F.when(F.col("failed_orders") > 0, F.col("failed_orders"))),
     )
-    contributions = minutes.select(F.explode(items).alias("c")).select("c.*").where(F.col("value").isNotNull())
-    return contributions.groupBy("metric", "bucket").agg(F.sum("value").cast(VALUE).alias("value"))
-
-
-def counter_table(orders: DataFrame) -> DataFrame:
-    """The six counters of a log in long form: ``metric, bucket, value``."""
-    return counters_from_minutes(minute_rollup(orders))
-
-
-def merge_counters(stored: DataFrame, increments: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer merge: stored value read as a number (0 if absent) plus the increment.
-
-    ``stored`` has ``keys`` and a text ``value``; ``increments`` has ``keys`` and a
-    numeric ``value``. A stored value that is not a finite number gives NULL.
-    Both sides are one row per key, so the join is one-to-one.
-    """
-    old = stored.select(*keys, F.lit(True).alias("_had"), parse_finite_double("value").alias("_old"))
-    new = increments.select(*keys, F.col("value").cast("double").alias("_inc"))
-    merged = old.join(new, keys, "full_outer")
-    value = F.when(F.col("_had") & F.col("_old").isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col("_old"), F.lit(0.0)) + F.coalesce(F.col("_inc"), F.lit(0.0))
-    )
-    return merged.select(*keys, value.alias("value"))
-
-
-def stored_counters(state: DataFrame) -> DataFrame:
-    """Hash entries of the six counters from a store dump: ``metric, bucket, value`` (text)."""
-    return (
-        state.where(F.col("store_key").isin(*COUNTER_NAMES) & F.col("field").isNotNull())
-        .select(F.col("store_key").alias("metric"), F.col("field").alias("bucket"), "value")
-        .dropDuplicates(["metric", "bucket"])
-    )
-
-
-def stored_plain_keys(state: DataFrame) -> DataFrame:
-    """Plain keys of a store dump (entries with no field): ``store_key, value`` (text)."""
-    return state.where(F.col("field").isNull()).select("store_key", "value").dropDuplicates(["store_key"])
-
-
-def counter_merge(counters: DataFrame, state: DataFrame) -> DataFrame:
-    """New stored value of every counter bucket that exists or that this log touches."""
-    return merge_counters(stored_counters(state), counters, ["metric", "bucket"])
+    contributions = minutes.select(*within, F.explode(items).alias("c")).select(*within, "c.*").where(F.col("value").isNotNull())
+    return contributions.groupBy(*within, "metric", "bucket").agg(F.sum("value").cast(VALUE).alias("value"))
 
 
-def goods_revenue_counters(revenue: DataFrame, state: DataFrame) -> DataFrame:
-    """New value of every product key: stored plain key plus this log's revenue."""
-    increments = revenue.select(F.col("goods").alias("store_key"), F.col("amount").alias("value"))
-    return merge_counters(stored_plain_keys(state), increments, ["store_key"])
+def counter_table(orders: DataFrame, *within: str) -> DataFrame:
+    """The six counters of a log in long form: ``metric, bucket, value``; apart for each value of ``within``."""
+    return counters_from_minutes(minute_rollup(orders, *within), *within)

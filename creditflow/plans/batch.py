@@ -195,6 +195,10 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return OFF.offset_progress(_messages(spark, data_dir))
 
 
+def stream_start_positions(spark: SparkSession, data_dir: str, topic: str = "topup-notify") -> DataFrame:
+    return OFF.start_positions(_messages(spark, data_dir), TB.read_table(spark, data_dir, TB.SAVED_OFFSETS), topic)
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return OFF.consumer_lag(_messages(spark, data_dir), TB.read_table(spark, data_dir, TB.SAVED_OFFSETS))
 

@@ -390,6 +390,48 @@ SELECT reason, sample, topic, msg_partition, msg_offset, msg_ts, value FROM (
 WHERE sample <= 5
 """
 
+STREAM_START_POSITIONS_SQL = _BASE + """
+, positions AS (
+  SELECT group_id, msg_partition, min(next_offset) AS next_offset
+  FROM offsets_typed WHERE topic = 'topup-notify' GROUP BY ALL
+)
+SELECT g.group_id, m.msg_partition, CAST(coalesce(any_value(p.next_offset), -2) AS BIGINT) AS start_offset,
+       count(*) FILTER (WHERE m.msg_offset >= coalesce(p.next_offset, -2)) AS messages
+FROM (SELECT DISTINCT group_id FROM saved_offsets) g
+CROSS JOIN (SELECT * FROM msg WHERE topic = 'topup-notify') m
+LEFT JOIN positions p ON p.group_id = g.group_id AND p.msg_partition = m.msg_partition
+GROUP BY g.group_id, m.msg_partition
+"""
+
+ORDER_TABLE_UPSERT_SQL = _BASE + """
+SELECT order_id, notifications, province, result_code, is_success, fee, request_ts, notify_ts, day
+FROM (SELECT *, count(*) OVER (PARTITION BY order_id) AS notifications, row_number() OVER (PARTITION BY order_id
+        ORDER BY notify_ts DESC, msg_ts DESC, topic DESC, msg_partition DESC, msg_offset DESC) AS n
+      FROM named)
+WHERE n = 1
+"""
+
+COUNTER_STORE_HISTORY_SQL = _BASE + """
+, dated AS (SELECT *, strftime(timezone('UTC', msg_ts), '%Y%m%d') AS log_name FROM orders),
+added AS (
+  SELECT log_name, 'up_orders' AS store_key, day AS field, CAST(count(*) AS DECIMAL(38,2)) AS added FROM dated GROUP BY ALL
+  UNION ALL SELECT log_name, 's_orders', day, count(*) FILTER (WHERE is_success) FROM dated GROUP BY ALL
+  UNION ALL SELECT log_name, 'moneys', day, sum(success_fee) FROM dated GROUP BY ALL
+  UNION ALL SELECT log_name, 'up_times', day, sum(latency_s) FROM dated GROUP BY ALL
+  UNION ALL SELECT log_name, 'up_mint_orders', minute, count(*) FROM dated GROUP BY ALL
+  UNION ALL SELECT log_name, 'up_f_h_orders', hour, count(*) FROM dated WHERE NOT is_success GROUP BY ALL
+  UNION ALL SELECT 'goods', goods, NULL, amount FROM goods
+),
+running AS (
+  SELECT *, sum(added) OVER (PARTITION BY store_key, field ORDER BY log_name) AS total FROM added WHERE added <> 0
+)
+SELECT r.log_name, r.store_key, r.field,
+       CASE WHEN s.store_key IS NULL THEN 0 ELSE s.num END + CAST(r.total - r.added AS DOUBLE) AS old_value,
+       CAST(r.added AS DECIMAL(38,2)) AS added,
+       CASE WHEN s.store_key IS NULL THEN 0 ELSE s.num END + CAST(r.total AS DOUBLE) AS new_value
+FROM running r LEFT JOIN store s ON r.store_key = s.store_key AND r.field IS NOT DISTINCT FROM s.field
+"""
+
 # Daily totals over the messages a restart from group metrics-g1's saved positions consumes.
 RESUMED_DAILY_KPIS_SQL = _BASE + """
 SELECT day, count(*) AS orders, count(*) FILTER (WHERE is_success) AS success_orders,
@@ -455,4 +497,7 @@ BY_JOB = {
     "top10_snapshot": PROVINCE_TOP10_SQL,
     "delta_compaction": DELTA_COMPACTION_SQL,
     "metrics_backfill": COUNTER_TABLE_SQL,
+    "stream_start_positions": STREAM_START_POSITIONS_SQL,
+    "order_table_upsert": ORDER_TABLE_UPSERT_SQL,
+    "counter_store_history": COUNTER_STORE_HISTORY_SQL,
 }

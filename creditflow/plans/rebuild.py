@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditflow.functions.parsing import parse_finite_double
 from creditflow.operators import counters as C
 from creditflow.operators import deltas as DL
 from creditflow.operators import orders as O
@@ -177,7 +178,7 @@ def _merge_into_store(
     """
     entries, ledger = state
     old = entries.select(
-        "store_key", "field", "value", C.parse_finite_double("value").alias("_old")
+        "store_key", "field", "value", parse_finite_double("value").alias("_old")
     )
     inc = increments.select(
         F.col("store_key").alias("_k"), F.col("field").alias("_f"),
@@ -237,7 +238,7 @@ def counter_merge(spark: SparkSession, data_dir: str, store_root: str | None = N
     ).select(
         F.col("store_key").alias("metric"),
         F.col("field").alias("bucket"),
-        C.parse_finite_double("value").alias("value"),
+        parse_finite_double("value").alias("value"),
     )
 
 
@@ -259,5 +260,5 @@ def goods_revenue_counters(spark: SparkSession, data_dir: str, store_root: str |
         _merge_into_store(spark, store, state, log_id, revenue)
     entries = _current_entries(spark, store)
     return entries.where(F.col("field").isNull()).select(
-        "store_key", C.parse_finite_double("value").alias("value")
+        "store_key", parse_finite_double("value").alias("value")
     )

@@ -66,9 +66,11 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     object gives NULL. All other columns are kept, so callers decide when to
     drop the raw ``value``.
     """
-    # Read as the only element of an array: whatever follows the object is then an
-    # error or a second element, where a parser of one object would stop and not see it.
-    listed = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    # Read as the first element of an array, before a mark that no message can foresee.
+    # Whatever follows the object then spoils the array or keeps the mark from second
+    # place, where a parser of one object would stop and not see it.
+    mark = F.xxhash64("value").cast("string")
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(',{"serviceName":"'), mark, F.lit('"}]'))
     parsed = F.from_json(listed, T.ArrayType(_PAYLOAD_SCHEMA), _JSON_OPTIONS)
     # Parsing inside a one-element generator makes it a plan node of its own:
     # filters on the decoded fields stay above it instead of being pushed into
@@ -78,7 +80,8 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     is_object = (
         F.startswith(trimmed, F.lit("{"))
         & F.endswith(trimmed, F.lit("}"))
-        & (F.size("_payload") == 1)
+        & (F.size("_payload") == 2)
+        & (F.get("_payload", F.lit(1))["serviceName"] == mark)
         & F.get("_payload", F.lit(0)).isNotNull()
     )
     out = out.withColumns({"is_object": F.coalesce(is_object, F.lit(False))})

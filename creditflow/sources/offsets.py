@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.streaming.consumed import offset_ranges
+
 _TP_KEY = r"(?s)^(.*)-([0-9]+)\z"
 _DIGITS = r"^[0-9]+\z"
 
@@ -71,3 +73,30 @@ def consumer_lag(messages: DataFrame, saved: DataFrame) -> DataFrame:
             F.col("end_offset") - F.coalesce(F.col("committed_offset"), F.col("start_offset"))
         ).alias("lag"),
     )
+
+
+#: A start position that means the first message, as Kafka's source spells it.
+EARLIEST = -2
+
+
+def start_positions(messages: DataFrame, saved: DataFrame, topic: str) -> DataFrame:
+    """Where each consumer group starts on every partition of ``topic``, and how many messages it then reads.
+
+    A partition without a saved position starts at ``EARLIEST``, so it is never
+    left out. If a group saved several positions for one partition, the lowest
+    counts. The log is read once for all groups: it becomes ranges of offsets,
+    and each group's count comes from those.
+    """
+    ranges = offset_ranges(messages.where(F.col("topic") == topic))
+    positions = saved_offset_read(saved).where(F.col("topic") == topic).groupBy("group_id", "msg_partition").agg(
+        F.min("next_offset").alias("saved")
+    )
+    groups = saved.select(F.array_sort(F.collect_set("group_id"))).scalar()  # a handful of applications
+    start = F.coalesce("saved", F.lit(EARLIEST)).cast("long")
+    unread = F.greatest(F.lit(0), F.col("end_offset") - F.greatest("first_offset", start))
+    return (
+        ranges.withColumn("group_id", F.explode(groups))
+        .join(positions, ["group_id", "msg_partition"], "left")
+        .groupBy("group_id", "msg_partition", start.alias("start_offset"))
+        .agg(F.sum(unread).alias("messages"))
+    )

@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.sources.messages import ENVELOPE_SCHEMA
+from creditflow.sources.offsets import EARLIEST
 from creditflow.streaming.resume import group_positions
 
-# How Kafka's source spells a partition's first message.
-EARLIEST = -2
-
 # Largest batch of the original job: 1,000 records/s per partition for 10 s.
 MAX_RECORDS_PER_PARTITION_PER_BATCH = 10_000
 

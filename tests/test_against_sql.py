@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from creditflow.plans import batch, check_sql, rebuild
+from creditflow.plans import batch, check_sql, counter_history, order_table, rebuild
 
 JOBS = sorted(check_sql.BY_JOB)
 
 
 def _job(name):
-    return getattr(batch, name, None) or getattr(rebuild, name)
+    return next(getattr(module, name) for module in (rebuild, batch, order_table, counter_history) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])

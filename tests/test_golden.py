@@ -200,7 +200,8 @@ def test_only_one_whole_object_counts(spark):
 
     # Made-up payloads: one object, then text that is not, or not only, an object.
     values = [' {"serviceName":"a"}\n', '{"serviceName":"a"}{"x":1}', '{"serviceName":"a"} }', '{"serviceName":"a"},{"x":1}',
-              '{"serviceName":"a"} tail', '[{"serviceName":"a"}]', "", "null", "{}", None]
+              '{"serviceName":"a"} tail', '[{"serviceName":"a"}]', "", "null", "{}", None,
+              '{"serviceName":"a"}]}', '{"serviceName":"a"}],[{"x":1}', '{"serviceName":"a"},{"serviceName":"1"}],{}']
     rows = [("t", 0, i, None, None, v) for i, v in enumerate(values)]
     messages = spark.createDataFrame(
         rows, "topic string, msg_partition int, msg_offset long, msg_ts timestamp, msg_key string, value string"

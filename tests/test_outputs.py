@@ -108,13 +108,58 @@ def test_offset_progress_is_stored_under_the_group(spark, data_root, scratch_dir
     assert stored.count() == 2 * len(first)
 
 
-def test_merge_rules_for_stored_values(spark):
-    from creditflow.operators.counters import merge_counters
-
+def test_merge_rules_for_stored_values(spark, scratch_dir):
     # Made-up store entries and increments.
-    stored = spark.createDataFrame(
-        [("a", "1.5e1"), ("b", "abc"), ("c", " 2 "), ("d", "Infinity")], "store_key string, value string"
+    root = f"{scratch_dir}/store"
+    entries = spark.createDataFrame(
+        [("a", None, "1.5e1"), ("b", None, "abc"), ("c", None, " 2 "), ("d", "x", "Infinity")], rebuild.STORE_SCHEMA
+    )
+    increments = spark.createDataFrame([("a", None, 1.0), ("b", None, 2.0), ("e", "y", 3.5)], "store_key string, field string, value double")
+    nothing = spark.createDataFrame([], rebuild.LEDGER_SCHEMA)
+    rebuild._merge_into_store(spark, root, (entries, nothing), nothing, increments)
+    stored = {(r.store_key, r.field): r.value for r in rebuild._current_entries(spark, root).collect()}
+    assert stored == {("a", None): "16.0", ("b", None): "abc", ("c", None): " 2 ", ("d", "x"): "Infinity", ("e", "y"): "3.5"}
+
+
+def test_counter_history_of_repeated_and_later_merges(spark, scratch_dir):
+    from creditflow.plans.counter_history import HISTORY, HISTORY_SCHEMA, merge_logs, values_after
+    from creditflow.sinks.table_set import TableSet
+
+    # Made-up store entries and logs.
+    root = f"{scratch_dir}/history"
+    dump = spark.createDataFrame([("a", "x", "10"), ("b", None, "bad"), ("c", None, "7")], rebuild.STORE_SCHEMA)
+    logs = spark.createDataFrame(
+        [("d1", "a", "x", 1), ("d2", "a", "x", 2), ("d2", "b", None, 5), ("d1", "n", "x", 0), ("d3", "a", "x", 4), ("d3", "n", None, 9)],
+        "log_name string, store_key string, field string, added int",
+    ).withColumn("added", F.col("added").cast("decimal(38,2)"))
+    merge_logs(spark, root, dump, logs.where("log_name != 'd3'"))
+    merge_logs(spark, root, dump, logs)
+    merge_logs(spark, root, dump, logs)
+    rows = [(r.log_name, r.store_key, r.old_value, r.new_value) for r in TableSet(spark, root).read(HISTORY, HISTORY_SCHEMA).collect()]
+    assert sorted(rows, key=str) == sorted(
+        [("d1", "a", 10, 11), ("d2", "a", 11, 13), ("d2", "b", None, None), ("d3", "a", 13, 17), ("d3", "n", 0, 9)], key=str
     )
-    increments = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("e", 3.5)], "store_key string, value double")
-    got = dict(tuple(r) for r in merge_counters(stored, increments, ["store_key"]).collect())
-    assert got == {"a": 16.0, "b": None, "c": 2.0, "d": None, "e": 3.5}
+    after = {(r.store_key, r.field): r.value for r in values_after(spark, root, dump, "d2").collect()}
+    assert after == {("a", "x"): 13, ("b", None): None, ("c", None): 7}
+
+
+def test_the_order_table_is_the_same_for_any_split(spark, data_root, scratch_dir):
+    from creditflow.plans import order_table as OT
+    from creditflow.sources import tables as TB
+
+    data = f"{data_root}/odd"
+    messages = TB.read_messages(spark, data)
+
+    def lines():
+        return TB.read_table(spark, data, TB.PROVINCE_LINES)
+
+    whole = _rows(OT.order_table_upsert(spark, data, f"{scratch_dir}/whole", loads=1))
+    root = f"{scratch_dir}/pieces"
+    for rest in (2, 0, 1, 2):  # the last piece comes first, and once more
+        OT.load_orders(spark, root, messages.where(F.xxhash64("msg_offset") % 3 == rest), lines)
+        OT.load_orders(spark, root, messages.where(F.xxhash64("msg_offset") % 3 == -rest), lines)
+    assert _rows(OT.read_orders(spark, root)) == whole
+    day = whole[0][-1]
+    one_day = OT.read_orders(spark, root, days=[day])
+    assert _rows(one_day) == [r for r in whole if r[-1] == day]
+    assert all(f"_part={day}" in path for path in one_day.inputFiles())
