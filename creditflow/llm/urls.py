@@ -131,7 +131,8 @@ def judge_pages(
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url).cast("string"))
     urls = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
-    hosts = split_hosts(urls.select("host").distinct(), word_counts(pages, html))
+    word_counts(pages, html).write.parquet(f"{folder}/counts")  # read twice from here on
+    hosts = split_hosts(urls.select("host").distinct(), spark.read.parquet(f"{folder}/counts"))
     path_words = F.regexp_extract_all(F.translate("path", _A_TO_Z, _A_TO_Z.lower()), F.lit(r"([a-z]+|[0-9]+|[^\x00-\x7F]+)"), 1)
     hashed = F.transform(F.concat("words", path_words), lambda w: (F.crc32(w.cast("binary")) % BUCKETS).cast("int"))
     urls.join(hosts, "host").select(
