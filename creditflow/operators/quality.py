@@ -23,6 +23,46 @@ def service_daily_counts(messages: DataFrame) -> DataFrame:
     return rows.groupBy("day", "service_name").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def message_field_inventory(messages: DataFrame) -> DataFrame:
+    """In how many messages of each service a top-level field occurs with which JSON type.
+
+    Every message counts: one that is no object has a null service and field and
+    the type ``not_object``; an object without fields has the type ``no_fields``.
+    If an object repeats a name, its last value counts, for which the session is
+    set to accept repeated names.
+
+    Messages are counted by the shape of their whole object, of which a log has
+    few; only one sample of each shape is then taken apart.
+    """
+    spark = messages.sparkSession
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    shape = F.when(F.col("is_object"), F.schema_of_variant(F.try_parse_json("value")))
+    shaped = decode_payload(messages).withColumn("shape", shape)
+    counts = (
+        shaped.select(*MESSAGE_KEY, "service_name", "is_object", "shape")
+        .transform(first_copies)
+        .groupBy("service_name", "is_object", "shape")
+        .agg(F.count("*").alias("n"))
+    )
+    samples = shaped.where("shape is not null").groupBy("shape").agg(F.any_value("value").alias("sample"))
+    fields = samples.lateralJoin(spark.tvf.variant_explode(F.try_parse_json(F.col("sample").outer()))).select(
+        F.col("shape").alias("_shape"), F.col("key").alias("field"), F.schema_of_variant("value").alias("_type")
+    )
+    kind = F.regexp_extract("_type", "^[A-Z]+", 0)
+    json_type = (
+        F.when(~F.col("is_object"), "not_object")
+        .when(F.col("field").isNull(), "no_fields")
+        .when(kind == "VOID", "null")
+        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+        .otherwise("number")
+    )
+    return (
+        counts.join(fields, F.col("shape") == F.col("_shape"), "left")
+        .groupBy("service_name", "field", json_type.alias("json_type"))
+        .agg(F.sum("n").alias("messages"))
+    )
+
+
 def duplicate_orders(messages: DataFrame) -> DataFrame:
     """Order ids carried by two or more valid messages, and how many distinct texts they had.
 

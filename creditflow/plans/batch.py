@@ -161,6 +161,10 @@ def service_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.service_daily_counts(_messages(spark, data_dir))
 
 
+def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.message_field_inventory(_messages(spark, data_dir))
+
+
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_orders(_messages(spark, data_dir))
 

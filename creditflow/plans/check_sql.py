@@ -286,6 +286,20 @@ SELECT CAST(timezone('UTC', msg_ts) AS DATE) AS day, service_name, count(*) AS m
 FROM fld GROUP BY 1, 2
 """
 
+MESSAGE_FIELD_INVENTORY_SQL = _BASE + """
+, fields AS (
+  SELECT service_name, is_object, value,
+         unnest(CASE WHEN is_object AND len(json_keys(value)) > 0 THEN list_distinct(json_keys(value)) ELSE [NULL] END) AS field
+  FROM fld
+)
+SELECT service_name, field,
+       CASE WHEN NOT is_object THEN 'not_object' WHEN field IS NULL THEN 'no_fields'
+            ELSE CASE json_type(value, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                   WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END
+       END AS json_type, count(*) AS messages
+FROM fields GROUP BY ALL
+"""
+
 DUPLICATE_ORDERS_SQL = _BASE + """
 SELECT order_id, count(*) AS messages, count(DISTINCT value) AS distinct_values
 FROM orders GROUP BY order_id HAVING count(*) >= 2
@@ -479,6 +493,7 @@ BY_JOB = {
     "unknown_province_codes": UNKNOWN_PROVINCE_CODES_SQL,
     "service_daily_counts": SERVICE_DAILY_COUNTS_SQL,
     "duplicate_orders": DUPLICATE_ORDERS_SQL,
+    "message_field_inventory": MESSAGE_FIELD_INVENTORY_SQL,
     "reject_reason_counts": REJECT_REASON_COUNTS_SQL,
     "sql_province_count": SQL_PROVINCE_COUNT_SQL,
     "sql_service_counts": SQL_SERVICE_COUNTS_SQL,

@@ -54,8 +54,8 @@ _JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
 }
-# JSON white space, allowed around the object.
-_JSON_WS = " \t\n\r"
+# An object, after JSON white space.
+_OPENS_OBJECT = r"\A[ \t\n\r]*\{"
 
 
 def decode_payload(messages: DataFrame) -> DataFrame:
@@ -72,22 +72,17 @@ def decode_payload(messages: DataFrame) -> DataFrame:
     mark = F.xxhash64("value").cast("string")
     listed = F.concat(F.lit("["), F.col("value"), F.lit(',{"serviceName":"'), mark, F.lit('"}]'))
     parsed = F.from_json(listed, T.ArrayType(_PAYLOAD_SCHEMA), _JSON_OPTIONS)
+
+    def only_object(elements: Column) -> Column:
+        whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))["serviceName"] == mark)
+        return F.when(whole & F.col("value").rlike(_OPENS_OBJECT), F.get(elements, F.lit(0)))
+
     # Parsing inside a one-element generator makes it a plan node of its own:
     # filters on the decoded fields stay above it instead of being pushed into
-    # the scan with a second copy of the parser, so every value is parsed once.
-    out = messages.select("*", F.explode(F.array(parsed)).alias("_payload"))
-    trimmed = F.btrim(F.col("value"), F.lit(_JSON_WS))
-    is_object = (
-        F.startswith(trimmed, F.lit("{"))
-        & F.endswith(trimmed, F.lit("}"))
-        & (F.size("_payload") == 2)
-        & (F.get("_payload", F.lit(1))["serviceName"] == mark)
-        & F.get("_payload", F.lit(0)).isNotNull()
-    )
-    out = out.withColumns({"is_object": F.coalesce(is_object, F.lit(False))})
-    out = out.withColumns(
-        {name: F.when(F.col("is_object"), F.get("_payload", F.lit(0))[field]) for field, name in PAYLOAD_FIELDS}
-    )
+    # the scan with a second copy of the parser, so every value is parsed and judged once.
+    out = messages.select("*", F.explode(F.transform(F.array(parsed), only_object)).alias("_payload"))
+    out = out.withColumns({"is_object": F.col("_payload").isNotNull()})
+    out = out.withColumns({name: F.col("_payload")[field] for field, name in PAYLOAD_FIELDS})
     # Integers keep their digits through the parser; fractional and exponent numbers are rewritten.
     out = out.withColumns({name: _as_written(field, F.col(name)) for field, name in PAYLOAD_FIELDS})
     return out.drop("_payload")

@@ -208,3 +208,20 @@ def test_only_one_whole_object_counts(spark):
     )
     got = {r.msg_offset for r in message_decode(messages).collect() if r.is_object}
     assert got == {0, 8}
+
+
+def test_field_inventory_of_odd_objects(spark):
+    from creditflow.operators.quality import message_field_inventory
+
+    # Made-up payloads: a repeated name, every JSON type, no fields, no object, and a redelivered copy.
+    values = ['{"a":1,"serviceName":"s","a":null}', '{"serviceName":"s","a":"1","b":[1],"c":{"d":1},"e":true,"f":1.5e3}', "{}", "[]", None]
+    rows = [("t", 0, i, None, None, v) for i, v in enumerate(values)] * 2
+    messages = spark.createDataFrame(
+        rows, "topic string, msg_partition int, msg_offset long, msg_ts timestamp, msg_key string, value string"
+    )
+    got = sorted(map(tuple, message_field_inventory(messages).collect()), key=str)
+    assert got == sorted(
+        [("s", "a", "null", 1), ("s", "serviceName", "string", 2), ("s", "a", "string", 1), ("s", "b", "array", 1), ("s", "c", "object", 1),
+         ("s", "e", "boolean", 1), ("s", "f", "number", 1), (None, None, "no_fields", 1), (None, None, "not_object", 2)],
+        key=str,
+    )
