@@ -14,6 +14,8 @@ from creditflow.operators import metrics as M
 from creditflow.operators import orders as O
 from creditflow.operators import quality as Q
 from creditflow.operators import sales as S
+from creditflow.operators.enrich import with_province
+from creditflow.operators.silences import province_silences as _province_silences
 from creditflow.plans import adhoc_sql
 from creditflow.sources import dictionary as D
 from creditflow.sources import offsets as OFF
@@ -157,6 +159,12 @@ def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
+def province_silences(spark: SparkSession, data_dir: str, min_gap: int = 3600) -> DataFrame:
+    dictionary = _dictionary(spark, data_dir)
+    orders = with_province(_orders(spark, data_dir).select("province_code", "request_ts"), dictionary)
+    return _province_silences(orders, dictionary, min_gap)
+
+
 def service_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.service_daily_counts(_messages(spark, data_dir))
 

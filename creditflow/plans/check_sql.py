@@ -300,6 +300,22 @@ SELECT service_name, field,
 FROM fields GROUP BY ALL
 """
 
+PROVINCE_SILENCES_SQL = _BASE + """
+, span AS (SELECT min(request_ts) AS first, max(request_ts) AS last FROM named HAVING count(*) > 0),
+names AS (SELECT province FROM dict UNION SELECT province FROM named),
+times AS (
+  SELECT province, request_ts AS t FROM named
+  UNION SELECT province, first FROM names, span
+  UNION SELECT province, last FROM names, span
+),
+gaps AS (SELECT province, t AS silent_from, lead(t) OVER (PARTITION BY province ORDER BY t) AS silent_to FROM times)
+SELECT g.province, silent_from, silent_to, (epoch_ms(silent_to) - epoch_ms(silent_from)) // 1000 AS silent_s,
+       count(n.request_ts) AS network_orders
+FROM (SELECT * FROM gaps WHERE epoch_ms(silent_to) - epoch_ms(silent_from) > 3600000) g
+LEFT JOIN named n ON n.request_ts > silent_from AND n.request_ts < silent_to
+GROUP BY ALL
+"""
+
 DUPLICATE_ORDERS_SQL = _BASE + """
 SELECT order_id, count(*) AS messages, count(DISTINCT value) AS distinct_values
 FROM orders GROUP BY order_id HAVING count(*) >= 2
@@ -493,6 +509,7 @@ BY_JOB = {
     "unknown_province_codes": UNKNOWN_PROVINCE_CODES_SQL,
     "service_daily_counts": SERVICE_DAILY_COUNTS_SQL,
     "duplicate_orders": DUPLICATE_ORDERS_SQL,
+    "province_silences": PROVINCE_SILENCES_SQL,
     "message_field_inventory": MESSAGE_FIELD_INVENTORY_SQL,
     "reject_reason_counts": REJECT_REASON_COUNTS_SQL,
     "sql_province_count": SQL_PROVINCE_COUNT_SQL,
