@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditflow.llm import near_duplicates as N
 from creditflow.llm.contamination import find_passages, without_passages
 from creditflow.llm.encoding import TextEncoder
-from creditflow.llm.language_model import _packed_words, score_corpus
+from creditflow.llm.language_model import _packed_words, discounts, score_corpus
 from creditflow.llm.packing import pack_documents
 from creditflow.llm.personal_data import all_spans, find_personal_data, learn_contexts, masked
 from creditflow.llm.quality import judge_quality
@@ -205,3 +205,40 @@ def test_a_frequent_word_is_one_entry_for_each_document(spark):
     blocks = _packed_words(rows.coalesce(1)).collect()
     assert [sorted(np.frombuffer(b.counts, np.uint32).tolist()) for b in blocks] == [[1, 1, 1000]]
     assert sorted(blocks[0].learned) == [0, 1000]
+
+
+def _plain_kneser_ney(texts: list[str], order: int = 6):
+    """A Kneser-Ney model over dictionaries, straight from its recursive definition."""
+    edge = "\x01"
+    padded = [edge * (order - 1) + " ".join(t.lower().split()) + edge for t in texts]
+    tables = {order: Counter(t[k : k + order] for t in padded for k in range(len(t) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        tables[n] = Counter(gram[1:] for gram in tables[n + 1])
+    cuts = {n: discounts(np.array([list(t.values()).count(k) for k in range(1, 5)])) for n, t in tables.items()}
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / 256
+        table, cut = tables[len(gram)], cuts[len(gram)]
+        after = {g: c for g, c in table.items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        taken = {g: min(cut[min(c, 3) - 1], 0.95 * c) for g, c in after.items()}
+        own = after[gram] - taken[gram] if gram in after else 0
+        return (own + sum(taken.values()) * chance(gram[1:])) / sum(after.values())
+
+    def score(text: str) -> float:
+        t = edge * (order - 1) + " ".join(text.lower().split()) + edge
+        return sum(np.log10(chance(t[k : k + order])) for k in range(len(t) - order + 1))
+
+    return score
+
+
+def test_scores_match_a_plain_kneser_ney_model(spark, scratch_dir):
+    learned = [PROSE, PROSE.replace("lazy", "sleepy"), "A river  runs", "quiet foxes jump", "x", "", "once only: zq"]
+    others = ["the fox sleeps", "zebra crossing", "x", "", "once only"]
+    rows = [(k, t, True) for k, t in enumerate(learned)] + [(100 + k, t, False) for k, t in enumerate(others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean").repartition(4)
+    found = {r.doc_id: r.score for r in score_corpus(docs, "known", f"{scratch_dir}/model").collect()}
+    plain = _plain_kneser_ney(learned)
+    assert found == {k: pytest.approx(plain(t)) for k, t, _ in rows}
