@@ -141,7 +141,7 @@ def _smooth_pair(pair: int, rest: np.ndarray, counts: np.ndarray, cuts: np.ndarr
             below = lower[1][np.searchsorted(lower[0], keys & np.uint32((1 << 8 * (order - 3)) - 1))]
         chance = (counts - taken) / total[place] + weight[place] * below
         lower = (keys, chance)
-        out += [keys.tobytes(), np.log10(chance).tobytes(), contexts.tobytes(), np.log10(weight).tobytes()]
+        out += [keys.tobytes(), np.log10(chance).astype(np.float32).tobytes(), contexts.tobytes(), np.log10(weight).astype(np.float32).tobytes()]
     return out
 
 
@@ -206,11 +206,12 @@ class CharacterModel:
                 for at in order:
                     data = column[at].as_buffer()
                     if k % 2:
-                        values = np.frombuffer(data, np.float64)
+                        values = np.frombuffer(data, np.float32)
                     else:
                         values = np.frombuffer(data, np.uint32) | np.uint64(int(pairs[at]) << 32)
                     out.write(values.tobytes())
                     size += len(values)
+                out.write(bytes(-out.tell() % 8))
                 lengths.append(size)
             out.seek(0)
             out.write(np.array(lengths, np.uint64).tobytes())
@@ -221,11 +222,13 @@ class CharacterModel:
             path = SparkFiles.get(f"{self.files[0]}.arrays")
             if not os.path.exists(path):
                 self._join_files(path)
-            whole = np.memmap(path, np.uint64, "r")
-            cuts = len(_ARRAYS) + np.cumsum([0, *whole[: len(_ARRAYS)].tolist()])
-            parts = [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            self._arrays = [part.view(np.float64) if k % 2 else part for k, part in enumerate(parts)]
-        return self._arrays or [np.zeros(0, np.float64 if k % 2 else np.uint64) for k in range(len(_ARRAYS))]
+            whole, self._arrays = np.memmap(path, np.uint8, "r"), []
+            at = 8 * len(_ARRAYS)
+            for k, size in enumerate(whole[:at].view(np.uint64).tolist()):
+                end = at + size * (4 if k % 2 else 8)
+                self._arrays.append(whole[at:end].view(np.float32 if k % 2 else np.uint64))
+                at = end + -end % 8
+        return self._arrays or [np.zeros(0, np.float32 if k % 2 else np.uint64) for k in range(len(_ARRAYS))]
 
     def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each text, its end included, and its number of words."""
@@ -254,6 +257,15 @@ class CharacterModel:
         return sums[ends] - sums[np.concatenate([[0], ends[:-1]]).astype(np.int64)], sizes
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Small numbers as all their first bytes, then all second ones and so on, which compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 def _packed_words(rows: DataFrame) -> DataFrame:
     """Blocks of documents: their words, how often learning texts hold each, and one (word, document, count) entry for each pair."""
 
@@ -275,23 +287,54 @@ def _packed_words(rows: DataFrame) -> DataFrame:
                         "ids": pa.array([batch.column(0).slice(at, len(part)).to_pylist()], pa.list_(pa.int64())),
                         "words": pa.array([hashes], pa.list_(pa.int64())),
                         "learned": pa.array([learned], pa.list_(pa.int64())),
-                        "places": pa.array([word.astype(np.uint32).tobytes()]),
-                        "docs": pa.array([doc.astype(np.uint32).tobytes()]),
-                        "counts": pa.array([counts.astype(np.uint32).tobytes()]),
+                        "spread": pa.array([to_planes(np.bincount(word, minlength=len(hashes)))]),
+                        "docs": pa.array([to_planes(doc)]),
+                        "counts": pa.array([to_planes(counts)]),
                     }
                 )
 
     return rows.mapInArrow(
-        pack, "block long, ids array<long>, words array<long>, learned array<long>, places binary, docs binary, counts binary"
+        pack, "block long, ids array<long>, words array<long>, learned array<long>, spread binary, docs binary, counts binary"
     )
 
 
+def _totals_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (block, place, total), a million at a time, as one row for each block."""
+
+    def packed(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        block, place, total = (np.concatenate([b.column(k).to_numpy() for b in rows]) for k in range(3))
+        order = np.lexsort((place, block))
+        block, place, total = block[order], place[order], total[order]
+        cuts = np.flatnonzero(np.diff(block, prepend=block[0] - 1))
+        parts = list(zip(cuts, [*cuts[1:], len(block)], strict=True))
+        columns = {
+            "block": pa.array(block[cuts]),
+            "places": pa.array([to_planes(place[a:b]) for a, b in parts], pa.binary()),
+            "low": pa.array([to_planes(total[a:b] & 0xFFFFFFFF) for a, b in parts], pa.binary()),
+            "high": pa.array([to_planes(total[a:b] >> 32) for a, b in parts], pa.binary()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    rows, size = [], 0
+    for batch in batches:
+        if len(batch):
+            rows.append(batch)
+            size += len(batch)
+        if size >= 1 << 20:
+            yield packed(rows)
+            rows, size = [], 0
+    if rows:
+        yield packed(rows)
+
+
 def _block_sums(block: pa.Table, totals: pa.Table) -> pa.Table:
     """Give each document of a block the sum of log10(total + 0.1) over its words, and the number of those with a total."""
-    row = block.slice(0, 1)
-    total = totals["total"].to_numpy()[np.argsort(totals["place"].to_numpy())]
-    places, docs, counts = (np.frombuffer(row[c][0].as_py(), np.uint32).astype(np.int64) for c in ("places", "docs", "counts"))
-    ids = row["ids"].combine_chunks().flatten()
+    spread, docs, counts = (from_planes(block[c][0].as_py()) for c in ("spread", "docs", "counts"))
+    total = np.zeros(len(spread), np.int64)
+    for places, low, high in zip(*(totals[c].to_pylist() for c in ("places", "low", "high")), strict=True):
+        total[from_planes(places)] = from_planes(low) | from_planes(high) << 32
+    places = np.repeat(np.arange(len(spread)), spread)
+    ids = block["ids"].combine_chunks().flatten()
     base = np.bincount(docs, counts * np.log10(total + 0.1)[places], len(ids))
     known = np.bincount(docs, counts * (total > 0)[places], len(ids)).astype(np.int64)
     return pa.table([ids, pa.array(base), pa.array(known)], ["doc_id", "base", "n_known"])
@@ -320,6 +363,7 @@ def score_corpus(
     words.groupBy("word").agg(F.sum("n").alias("total")).write.mode("overwrite").parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     found = words.join(totals, "word").select("block", "place", "total")
+    found = found.mapInArrow(_totals_by_block, "block long, places binary, low binary, high binary")
     sums = (
         spark.read.parquet(f"{folder}/blocks")
         .drop("words", "learned")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from creditflow.llm import near_duplicates as N
 from creditflow.llm.contamination import find_passages, without_passages
 from creditflow.llm.encoding import TextEncoder
-from creditflow.llm.language_model import _packed_words, discounts, score_corpus
+from creditflow.llm.language_model import _packed_words, discounts, from_planes, score_corpus
 from creditflow.llm.packing import pack_documents
 from creditflow.llm.personal_data import all_spans, find_personal_data, learn_contexts, masked
 from creditflow.llm.quality import judge_quality
@@ -203,7 +203,7 @@ def test_corpus_scores_match_plain_counts(docs, empty, scratch_dir):
 def test_a_frequent_word_is_one_entry_for_each_document(spark):
     rows = spark.createDataFrame([(1, "the " * 1000, True), (2, "the end", False)], "doc_id long, text string, learn boolean")
     blocks = _packed_words(rows.coalesce(1)).collect()
-    assert [sorted(np.frombuffer(b.counts, np.uint32).tolist()) for b in blocks] == [[1, 1, 1000]]
+    assert [sorted(from_planes(b.counts).tolist()) for b in blocks] == [[1, 1, 1000]]
     assert sorted(blocks[0].learned) == [0, 1000]
 
 
