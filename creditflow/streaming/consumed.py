@@ -29,28 +29,40 @@ _PARTITION = ["topic", "msg_partition"]
 _STRETCH = 1_000_000
 
 
-def merged(ranges: DataFrame, *within: str) -> DataFrame:
-    """The same offsets in as few ranges as possible, for each topic partition (and value of ``within``)."""
+def merged(ranges: DataFrame, *within: str, sums: tuple[str, ...] = ()) -> DataFrame:
+    """The same offsets in as few ranges as possible, for each topic partition (and value of ``within``).
+
+    The columns ``sums`` add up over the ranges that become one.
+    """
     keys = [*_PARTITION, *within]
     ordered = Window.partitionBy(*keys).orderBy("first_offset", "end_offset")
     reached = F.max("end_offset").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.coalesce(F.col("first_offset") > reached, F.lit(True)).cast("int")
     return (
-        ranges.select(*keys, "first_offset", "end_offset", gap.alias("_gap"))
+        ranges.select(*keys, "first_offset", "end_offset", *sums, gap.alias("_gap"))
         .withColumn("_island", F.sum("_gap").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_island")
-        .agg(F.min("first_offset").alias("first_offset"), F.max("end_offset").alias("end_offset"))
+        .agg(
+            F.min("first_offset").alias("first_offset"),
+            F.max("end_offset").alias("end_offset"),
+            *(F.sum(c).alias(c) for c in sums),
+        )
         .drop("_island", *within)
     )
 
 
-def offset_ranges(messages: DataFrame) -> DataFrame:
-    """The offsets of some messages as ranges; ``end_offset`` is the next one to read."""
-    offsets = messages.select(*_PARTITION, F.col("msg_offset").alias("first_offset")).distinct()
+def offset_ranges(messages: DataFrame, deliveries: str | None = None) -> DataFrame:
+    """The offsets of some messages as ranges; ``end_offset`` is the next one to read.
+
+    ``deliveries`` names a column for the number of rows with these offsets, copies included.
+    """
+    offsets = messages.groupBy(*_PARTITION, F.col("msg_offset").alias("first_offset"))
+    sums = (deliveries,) if deliveries else ()
+    offsets = offsets.agg(F.count(F.lit(1)).alias(deliveries or "_rows"))
     offsets = offsets.withColumns(
         {"end_offset": F.col("first_offset") + 1, "_stretch": F.floor(F.col("first_offset") / _STRETCH)}
     )
-    return merged(merged(offsets, "_stretch"))
+    return merged(merged(offsets, "_stretch", sums=sums), sums=sums)
 
 
 def unseen(messages: DataFrame, ranges: DataFrame, max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
