@@ -107,3 +107,21 @@ def test_enrichment_without_broadcast_gives_the_same_rows(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert rows == broadcast
     assert "Broadcast" not in plan
+
+
+def test_silences_decode_the_log_once(spark, scratch_dir):
+    # Orders made up for the test, at 1 and 4 o'clock.
+    value = (
+        '{{"serviceName":"reChargeNotifyReq","orderId":"o","bussinessRst":"0000","chargefee":"1","interFacRst":"0",'
+        '"requestId":"2026050{0}0000000","receiveNotifyTime":"2026050{0}0000000","provinceCode":"100"}}'
+    )
+    rows = [("t", 0, n, None, value.format(at)) for n, at in enumerate(("101", "104"))]
+    schema = "topic string, msg_partition int, msg_offset long, msg_key string, value string"
+    messages = spark.createDataFrame(rows, schema).withColumn("msg_ts", F.timestamp_seconds(F.lit(0)))
+    messages.write.parquet(f"{scratch_dir}/recharge_messages.parquet")
+    lines = spark.createDataFrame([(1, "100 北京")], "line_no long, line string")
+    lines.write.parquet(f"{scratch_dir}/province_lines.parquet")
+    silences = batch.province_silences(spark, scratch_dir)
+    assert [(r.province, r.silent_s, r.network_orders) for r in silences.collect()] == [("北京", 3 * 3600, 0)]
+    # What is left to do starts from stored request times, not from messages.
+    assert not any("recharge_messages" in file for file in silences.inputFiles())
