@@ -59,6 +59,15 @@ def test_json_is_parsed_once_and_only_needed_columns_are_read(spark, data_root):
     assert "msg_key" not in scan
 
 
+def test_each_field_is_looked_up_and_typed_once(spark, data_root):
+    messages = TB.read_table(spark, f"{data_root}/sf0.001", TB.MESSAGES)
+    orders = O.to_orders(O.valid_notifications(O.classify(messages)))
+    text = orders._jdf.queryExecution().optimizedPlan().toString()
+    # Looking up a number as written takes its pattern twice: to compare it, and as the result.
+    assert text.count("regexp_extract(") <= 2 * 8
+    assert text.count("as timestamp)") == 2
+
+
 def test_sql_oracle_tables_are_registered(data_root):
     con = duckdb.connect()
     n = con.sql(f"SELECT count(*) FROM read_parquet('{data_root}/sf0.001/recharge_messages.parquet')").fetchall()

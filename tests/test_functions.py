@@ -41,6 +41,11 @@ def test_parse_compact_ts(spark):
     assert got == [first, first, None, None, None, leap, None, None, None]
 
 
+def test_parse_compact_ts_knows_no_year_zero(spark):
+    got = one_col(spark, ["00000101000000000", "00010101000000000"], lambda c: P.parse_compact_ts(c).isNull())
+    assert got == [True, False]
+
+
 def test_truncated_seconds_and_exact_percent(spark):
     df = spark.createDataFrame([(-1500,), (1999,), (-999,), (0,)], "ms long")
     got = [r[0] for r in df.select(P.exact_div(F.col("ms"), F.lit(1000))).collect()]
