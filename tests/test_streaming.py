@@ -255,3 +255,12 @@ def test_the_audit_shows_changed_values(spark, log_dir, scratch_dir):
     found = audit_outputs(spark, out, messages).where("difference != 0").collect()
     assert sorted((r.day, r.output, int(r.difference)) for r in found) == [("20260503", "up_orders", 1), ("20260601", "moneys", 7)]
     assert audit_outputs(spark, out, messages).where("day = '20260601'").count() == len(OUTPUTS)
+
+
+def test_the_first_batch_is_not_shuffled_to_find_what_was_counted(spark, log_dir, scratch_dir):
+    counted = MJ.TableSet(spark, f"{scratch_dir}/out").read(MJ.CONSUMED, MJ.CONSUMED_SCHEMA)
+    assert counted.schema == MJ.CONSUMED_SCHEMA and counted.isEmpty()
+    messages = TB.read_table(spark, log_dir, TB.MESSAGES)
+    first = MJ.unseen(messages, counted)
+    assert "Exchange hashpartitioning" not in first._jdf.queryExecution().executedPlan().toString()
+    assert first.count() == messages.count()
