@@ -3,9 +3,7 @@
 A table replaced in one step is written to a new numbered version folder
 ``<root>/v=<n>/``; an empty ``_COMMITTED`` marker is created once every file
 is in place. Readers open the highest committed version, so a reader sees the
-old or the new contents and never a mix. Per-batch tables instead keep one
-partition per ``batch_id`` inside the current version and are rewritten with
-dynamic partition overwrite, so writing a batch again replaces its rows.
+old or the new contents and never a mix.
 
 Paths go through Hadoop's FileSystem API, so the same code works on a local
 disk, HDFS or an object store.
@@ -103,39 +101,12 @@ def ensure_version(spark: SparkSession, root: str) -> str:
     return version_path(root, n)
 
 
-def write_batch_partition(df: DataFrame, folder: str, batch_column: str = "batch_id") -> None:
-    """Write one batch's rows under ``batch_column`` partitions, replacing those partitions only."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_column)
-        .parquet(folder)
-    )
-
-
 def is_committed(spark: SparkSession, root: str, version: int) -> bool:
     fs, _ = _fs(spark, root)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(version_path(root, version), COMMITTED))
     return bool(fs.exists(marker))
 
 
-def write_version_once(spark: SparkSession, root: str, version: int, df: DataFrame) -> bool:
-    """Write ``df`` as version ``version`` unless that version is already committed.
-
-    Used where the version number is a batch id: a batch run again after a
-    restart finds its version committed and leaves it as it is, so readers
-    never see it half rewritten. Returns True when it wrote.
-    """
-    if is_committed(spark, root, version):
-        return False
-    folder = version_path(root, version)
-    df.write.mode("overwrite").parquet(folder)
-    fs, _ = _fs(spark, folder)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_join(folder, COMMITTED))
-    fs.create(marker, True).close()
-    return True
-
-
 def latest_version_before(spark: SparkSession, root: str, version: int) -> int | None:
     """Highest committed version strictly below ``version``.
 

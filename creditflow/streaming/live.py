@@ -1,20 +1,22 @@
-"""Live counters as native Structured Streaming aggregations.
-
-Each metric is a streaming ``groupBy`` over the validated notifications, with
-no watermark, so a late message updates its old bucket however old it is and
-no bucket is ever closed. In update mode every batch emits the buckets it
-changed with their running totals; the sink stores them under the batch id,
-and the current value of a bucket is the row of its latest batch. Running
-state lives in the query checkpoint and survives restarts.
-
-The leaderboard runs in complete mode: every batch hands the full
-(province, day) totals to the sink, which ranks them and replaces the top-10
-snapshot, so the ranking is always over cumulative totals.
+"""Live counters: running totals of the topic's orders, brought up to date by every batch.
+
+Each batch adds its orders to the totals of the buckets that they fall in and
+stores these buckets anew. There is no watermark: a late message updates its
+old bucket however old it is, and no bucket is ever closed.
+
+To count a message once however often it is delivered, the job remembers ranges
+of consumed offsets. They grow in number with the gaps between offsets, not with
+the messages. Totals and ranges change in one commit, so a batch that runs again
+after a restart adds nothing.
+
+The leaderboard ranks the (province, day) totals of all messages so far after
+every batch and replaces the top-10 snapshot in the same commit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,102 +26,128 @@ from creditflow.operators import counters as C
 from creditflow.operators import orders as O
 from creditflow.operators.enrich import with_province
 from creditflow.operators.metrics import MONEY, rank_top10_pairs
-from creditflow.sinks import versioned as V
+from creditflow.sinks.table_set import TableSet
 from creditflow.sources.dictionary import province_dictionary
-from creditflow.sources.messages import MESSAGE_KEY
+from creditflow.sources.messages import ENVELOPE
+from creditflow.streaming.consumed import CONSUMED_SCHEMA, merged, offset_ranges, unseen
 
+TOTALS, SNAPSHOT, CONSUMED = "totals", "top10_snapshot", "consumed"
 
-def stream_orders(source: DataFrame) -> DataFrame:
-    """Valid notifications of a stream, each message once however often and late it is delivered.
 
-    The query state holds the key of every message, so use a state store that
-    keeps its data on disk.
-    """
-    return O.to_orders(O.valid_notifications(O.classify(source).dropDuplicates(MESSAGE_KEY)))
+class LiveTotals(NamedTuple):
+    """Sums over the orders of a stream, for each value of ``keys``."""
+
+    messages: DataFrame
+    keys: list[str]
+    #: From orders, each once, to one row per value of the keys. All other columns add up.
+    sums: Callable[[DataFrame], DataFrame]
+
+
+def stream_orders(source: DataFrame) -> DataFrame:
+    """What live totals read of a stream. Each batch decodes it, and leaves out copies, when it counts its orders."""
+    return source.select(*ENVELOPE, "value")
 
 
 def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def live_daily_kpis(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("day").agg(
+def live_daily_kpis(orders: DataFrame) -> LiveTotals:
+    sums = (
         _count().alias("orders"),
         F.count_if(F.col("is_success")).alias("success_orders"),
-        F.sum("success_fee").alias("success_amount"),
+        F.sum("success_fee").cast(MONEY).alias("success_amount"),
         F.sum("latency_s").alias("total_latency_s"),
     )
+    return LiveTotals(orders, ["day"], lambda rows: rows.groupBy("day").agg(*sums))
 
 
-def live_minute_orders(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("minute").agg(_count().alias("orders"))
+def live_minute_orders(orders: DataFrame) -> LiveTotals:
+    return LiveTotals(orders, ["minute"], lambda rows: rows.groupBy("minute").agg(_count().alias("orders")))
 
 
-def live_hourly_failures(orders: DataFrame) -> DataFrame:
-    return orders.where(~F.col("is_success")).groupBy("hour").agg(_count().alias("failed_orders"))
+def live_hourly_failures(orders: DataFrame) -> LiveTotals:
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_success")).groupBy("hour").agg(_count().alias("failed_orders"))
 
+    return LiveTotals(orders, ["hour"], sums)
 
-def live_hourly_revenue(orders: DataFrame) -> DataFrame:
-    return (
-        orders.where(F.col("is_success"))
-        .groupBy("hour")
-        .agg(_count().alias("success_orders"), F.sum("fee").alias("success_amount"))
-    )
 
+def live_hourly_revenue(orders: DataFrame) -> LiveTotals:
+    amount = F.sum("fee").cast(MONEY).alias("success_amount")
 
-def counter_contributions(orders: DataFrame) -> DataFrame:
-    """Each order as its contributions to the six counters: ``metric, bucket, value``."""
-    one = F.lit(1).cast(MONEY)
-    success = F.when(F.col("is_success"), one).otherwise(F.lit(0).cast(MONEY))
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("is_success")).groupBy("hour").agg(_count().alias("success_orders"), amount)
 
-    def item(metric: str, bucket: str, value: Column) -> Column:
-        return F.struct(
-            F.lit(metric).alias("metric"), F.col(bucket).alias("bucket"), value.alias("value")
-        )
+    return LiveTotals(orders, ["hour"], sums)
 
-    items = F.array(
-        item(C.DAY_ORDERS, "day", one),
-        item(C.DAY_SUCCESSES, "day", success),
-        item(C.DAY_AMOUNT, "day", F.col("success_fee").cast(MONEY)),
-        item(C.DAY_SECONDS, "day", F.col("latency_s").cast(MONEY)),
-        item(C.MINUTE_ORDERS, "minute", one),
-        item(C.HOUR_FAILURES, "hour", F.when(~F.col("is_success"), one)),
-    )
-    exploded = orders.select(F.explode(items).alias("c")).select("c.*")
-    # Successful orders contribute nothing to the failure counter.
-    return exploded.where(F.col("value").isNotNull())
 
+def live_counters(orders: DataFrame) -> LiveTotals:
+    """The six dashboard counters: ``metric, bucket, value``."""
+    return LiveTotals(orders, ["metric", "bucket"], C.counter_table)
 
-def live_counters(orders: DataFrame) -> DataFrame:
-    return counter_contributions(orders).groupBy("metric", "bucket").agg(
-        F.sum("value").alias("value")
-    )
 
+def live_province_orders(orders: DataFrame) -> LiveTotals:
+    keys = ["province_code", "day"]
+    sums = _count().alias("orders"), F.count_if(F.col("is_success")).alias("success_orders")
+    return LiveTotals(orders, keys, lambda rows: rows.groupBy(*keys).agg(*sums))
 
-def start_update_stream(
-    aggregated: DataFrame, out_root: str, available_now: bool = False, batch_interval: str = "10 seconds"
-) -> StreamingQuery:
-    """Run a streaming aggregation in update mode; changed rows land under their batch id."""
-    root = out_root.rstrip("/")
 
-    def sink(rows: DataFrame, batch_id: int) -> None:
-        V.write_batch_partition(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/changes")
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Current totals of every bucket: its row from the latest batch that changed it."""
+    values = [c for c in changes.columns if c not in keys]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v")).select(*keys, "v.*")
 
-    w = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-    )
+
+class TotalsWriter:
+    """``foreachBatch`` function that adds one micro-batch to live totals.
+
+    ``ranked`` makes the snapshot from the totals of all buckets, where one is kept.
+    """
+
+    def __init__(self, totals: LiveTotals, root: str, ranked: Callable[[DataFrame], DataFrame] | None = None):
+        self.totals, self.ranked = totals, ranked
+        self.tables = TableSet(totals.messages.sparkSession, root)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        tables, base, keys = self.tables, self.tables.current(), self.totals.keys
+        consumed = tables.read(CONSUMED, CONSUMED_SCHEMA, base)
+        added = self.totals.sums(O.order_table(unseen(batch, consumed)))
+        added = added.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        schema = added.schema
+        before = _latest(tables.read(TOTALS, schema, base), keys)
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in (*keys, "batch_id")]
+        both = before.withColumn("_changed", F.lit(False)).unionByName(added.withColumn("_changed", F.lit(True)))
+        changed = both.groupBy(*keys).agg(*sums, F.max("_changed").alias("_changed")).where("_changed")
+        changed = changed.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*schema.names)
+        folders = tables.extended(base, TOTALS, changed, schema, lambda old: _latest(old, keys), whole=True)
+        ranges = merged(consumed.unionByName(offset_ranges(batch).select(*CONSUMED_SCHEMA.names)))
+        written = {TOTALS: folders, CONSUMED: [tables.write(CONSUMED, ranges)]}
+        if self.ranked:
+            whole = _latest(tables.read_folders(folders, schema), keys).drop("batch_id")
+            written[SNAPSHOT] = [tables.write(SNAPSHOT, self.ranked(whole).coalesce(1))]
+        tables.commit(base, written)
+
+
+def _start(writer: TotalsWriter, available_now: bool, batch_interval: str) -> StreamingQuery:
+    w = writer.totals.messages.writeStream.foreachBatch(writer)
+    w = w.option("checkpointLocation", f"{writer.tables.root}/_positions")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=batch_interval)
     return w.start()
 
 
+def start_update_stream(
+    totals: LiveTotals, out_root: str, available_now: bool = False, batch_interval: str = "10 seconds"
+) -> StreamingQuery:
+    """Keep live totals under ``out_root``; every batch stores the buckets that it changed."""
+    return _start(TotalsWriter(totals, out_root), available_now, batch_interval)
+
+
 def read_latest(spark: SparkSession, out_root: str, keys: list[str]) -> DataFrame:
-    """Current value of every bucket: its row from the latest batch that changed it."""
-    changes = spark.read.parquet(f"{out_root.rstrip('/')}/changes")
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return changes.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+    """Current totals of every bucket, as of the latest commit."""
+    tables = TableSet(spark, out_root)
+    changes = spark.read.parquet(*(f"{tables.root}/{folder}" for folder in tables.current().tables[TOTALS]))
+    return _latest(changes, keys).drop("batch_id")
 
 
 def start_leaderboard_stream(
@@ -129,28 +157,20 @@ def start_leaderboard_stream(
     available_now: bool = False,
     batch_interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Cumulative (province, day) totals in complete mode; each batch replaces the top 10."""
-    root = out_root.rstrip("/")
-    totals = orders.groupBy("province_code", "day").agg(
-        _count().alias("orders"), F.count_if(F.col("is_success")).alias("success_orders")
-    )
+    """Cumulative (province, day) totals; each batch ranks all of them and replaces the top 10."""
 
-    def sink(rows: DataFrame, batch_id: int) -> None:
+    def ranked(totals: DataFrame) -> DataFrame:
         # The dictionary is read again for every batch, so edits take effect.
-        named = with_province(rows, province_dictionary(dictionary_lines()))
+        named = with_province(totals, province_dictionary(dictionary_lines()))
         pairs = named.groupBy("province", "day").agg(
             F.sum("orders").alias("orders"), F.sum("success_orders").alias("success_orders")
         )
-        V.write_version_once(rows.sparkSession, f"{root}/snapshot", batch_id, rank_top10_pairs(pairs).coalesce(1))
+        return rank_top10_pairs(pairs)
 
-    w = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=batch_interval)
-    return w.start()
+    return _start(TotalsWriter(live_province_orders(orders), out_root, ranked), available_now, batch_interval)
 
 
 def read_leaderboard(spark: SparkSession, out_root: str) -> DataFrame | None:
-    return V.read_current(spark, f"{out_root.rstrip('/')}/snapshot")
+    tables = TableSet(spark, out_root)
+    folders = tables.current().tables.get(SNAPSHOT)
+    return spark.read.parquet(*(f"{tables.root}/{folder}" for folder in folders)) if folders else None

@@ -106,6 +106,20 @@ def test_live_aggregations_equal_batch(spark, log_dir, scratch_dir):
         _same(got, expected)
 
 
+def test_live_totals_remember_ranges_and_not_messages(spark, log_dir, scratch_dir):
+    messages, out = TB.read_table(spark, log_dir, TB.MESSAGES), f"{scratch_dir}/out"
+    totals = live.live_daily_kpis(live.stream_orders(landing_stream(spark, _landing(spark, log_dir, scratch_dir), 1)))
+    q = live.start_update_stream(totals, out, available_now=True)
+    q.awaitTermination()
+    assert sum(state["numRowsTotal"] for state in q.lastProgress["stateOperators"]) < 100 < messages.count()
+    partitions = messages.select("topic", "msg_partition").distinct().count()
+    assert MJ.TableSet(spark, out).read(live.CONSUMED, live.CONSUMED_SCHEMA).count() == partitions
+    # Copies of the whole log, long after their first delivery.
+    before = sorted(map(tuple, live.read_latest(spark, out, ["day"]).collect()))
+    live.TotalsWriter(totals, out)(messages, 9)
+    assert sorted(map(tuple, live.read_latest(spark, out, ["day"]).collect())) == before
+
+
 def test_leaderboard_ranks_cumulative_totals(spark, log_dir, scratch_dir):
     landing = _landing(spark, log_dir, scratch_dir)
     lines = _dictionary_reader(spark, log_dir)
