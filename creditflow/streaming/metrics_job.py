@@ -34,6 +34,7 @@ from creditflow.operators import deltas as DL
 from creditflow.operators import orders as O
 from creditflow.sinks.table_set import Commit, Overtaken, TableSet
 from creditflow.sources import dictionary as D
+from creditflow.sources.messages import ENVELOPE
 from creditflow.sources.offsets import tp_key
 from creditflow.streaming.consumed import CONSUMED_SCHEMA, merged, offset_ranges, offsets_in, unseen
 
@@ -144,7 +145,11 @@ class MetricsBatchWriter:
 
     def _added(self, batch: DataFrame, batch_id: Column) -> bool:
         tables, base = self.tables, self.tables.current()
-        judged = O.judge_each(unseen(batch, tables.read(CONSUMED, CONSUMED_SCHEMA, base))).persist()
+        judged = O.judge_each(unseen(batch, tables.read(CONSUMED, CONSUMED_SCHEMA, base)))
+        if not self.dictionary_lines:
+            # Only rejects are kept, so no order columns are derived, compared and cached.
+            judged = judged.select(*ENVELOPE, "counts", "value", "reason")
+        judged.persist()
         try:
             if judged.isEmpty():
                 return True

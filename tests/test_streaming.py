@@ -106,6 +106,19 @@ def test_live_aggregations_equal_batch(spark, log_dir, scratch_dir):
         _same(got, expected)
 
 
+def test_the_quarantine_job_stores_no_order_columns(spark, log_dir, scratch_dir, monkeypatch):
+    messages, found, outputs_with = TB.read_table(spark, log_dir, TB.MESSAGES), [], MJ.outputs_with
+
+    def noted(tables, base, judged, *rest):
+        found.append(set(judged.columns))
+        return outputs_with(tables, base, judged, *rest)
+
+    monkeypatch.setattr(MJ, "outputs_with", noted)
+    MJ.MetricsBatchWriter(spark, f"{scratch_dir}/out", None)(messages, 0)
+    assert found == [{*MJ.QUARANTINE_SCHEMA.names, "counts"}]
+    _same(MJ.read_quarantine(spark, f"{scratch_dir}/out"), O.order_rejects(messages))
+
+
 def test_live_totals_remember_ranges_and_not_messages(spark, log_dir, scratch_dir):
     messages, out = TB.read_table(spark, log_dir, TB.MESSAGES), f"{scratch_dir}/out"
     totals = live.live_daily_kpis(live.stream_orders(landing_stream(spark, _landing(spark, log_dir, scratch_dir), 1)))
