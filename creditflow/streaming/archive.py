@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.sinks.table_set import Commit, Overtaken, TableSet
 from creditflow.sources.messages import ENVELOPE_SCHEMA, MESSAGE_KEY
-from creditflow.streaming.consumed import CONSUMED_SCHEMA, merged, offset_ranges, unseen
+from creditflow.streaming.consumed import CONSUMED_SCHEMA, unseen, with_offsets
 
 ARCHIVE_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("arrival_day", T.StringType())])
 
@@ -60,8 +60,7 @@ class ArchiveWriter:
             written = self._with_rows(base, new)
         finally:
             new.unpersist()
-        delivered = offset_ranges(batch, "deliveries").select(*RANGES_SCHEMA.names[:-1])
-        ranges = merged(before.drop("batch_id").unionByName(delivered), sums=("deliveries",))
+        ranges = with_offsets(before.drop("batch_id"), batch, "deliveries")
         ranges = ranges.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*RANGES_SCHEMA.names)
         written[RANGES] = [tables.write(RANGES, ranges)]
         try:

@@ -7,7 +7,7 @@ number grows with the gaps between offsets, not with the messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ _PARTITION = ["topic", "msg_partition"]
 
 
 #: Offsets joined into ranges by one task, so that a long topic partition is dealt over many.
-_STRETCH = 1_000_000
+_STRETCH = 100_000
 
 
 def merged(ranges: DataFrame, *within: str, sums: tuple[str, ...] = ()) -> DataFrame:
@@ -56,13 +56,47 @@ def offset_ranges(messages: DataFrame, deliveries: str | None = None) -> DataFra
 
     ``deliveries`` names a column for the number of rows with these offsets, copies included.
     """
+    return merged(_pieces(messages, deliveries), sums=(deliveries,) if deliveries else ())
+
+
+def with_offsets(ranges: DataFrame, messages: DataFrame, deliveries: str | None = None) -> DataFrame:
+    """Ranges that cover the offsets of some messages as well; like ``offset_ranges``, but joined to others at once."""
+    added = _pieces(messages, deliveries).select(*ranges.columns)
+    return merged(ranges.unionByName(added), sums=(deliveries,) if deliveries else ())
+
+
+def _pieces(messages: DataFrame, deliveries: str | None) -> DataFrame:
+    """The offsets of some messages as short ranges, many times fewer than messages unless most offsets are missing."""
+    if not deliveries:
+        return _words(messages)
     offsets = messages.groupBy(*_PARTITION, F.col("msg_offset").alias("first_offset"))
-    sums = (deliveries,) if deliveries else ()
-    offsets = offsets.agg(F.count(F.lit(1)).alias(deliveries or "_rows"))
-    offsets = offsets.withColumns(
+    each = offsets.agg(F.count(F.lit(1)).alias(deliveries)).withColumns(
         {"end_offset": F.col("first_offset") + 1, "_stretch": F.floor(F.col("first_offset") / _STRETCH)}
     )
-    return merged(merged(offsets, "_stretch", sums=sums), sums=sums)
+    return merged(each, "_stretch", sums=(deliveries,))
+
+
+def _words(messages: DataFrame) -> DataFrame:
+    """The offsets as ranges of at most 64, so that tasks send one row for 64 messages and not one for each.
+
+    Bit ``i`` of ``_seen`` stands for the offset ``64 * _word + i``.
+    """
+    one = F.lit(1).cast("long")
+    bit = F.call_function("shiftleft", one, F.col("msg_offset").bitwiseAND(F.lit(63)).cast("int"))
+    words = messages.groupBy(*_PARTITION, F.shiftright("msg_offset", 6).alias("_word")).agg(F.bit_or(bit).alias("_seen"))
+
+    def places(bits: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function("getbit", bits, i) == 1)
+
+    seen = F.col("_seen")
+    firsts = places(seen.bitwiseAND(F.bitwise_not(F.shiftleft(seen, 1))))
+    lasts = places(seen.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(seen, 1))))
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.lit(63).alias("last")))
+    runs = F.when(seen == -1, whole).otherwise(F.arrays_zip(firsts.alias("first"), lasts.alias("last")))
+    start = F.col("_word") * 64
+    return words.select(*_PARTITION, "_word", F.inline_outer(runs)).select(
+        *_PARTITION, (start + F.col("first")).alias("first_offset"), (start + F.col("last") + 1).alias("end_offset")
+    )
 
 
 def unseen(messages: DataFrame, ranges: DataFrame, max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:

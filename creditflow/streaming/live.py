@@ -16,6 +16,7 @@ every batch and replaces the top-10 snapshot in the same commit.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from creditflow.operators.metrics import MONEY, rank_top10_pairs
 from creditflow.sinks.table_set import TableSet
 from creditflow.sources.dictionary import province_dictionary
 from creditflow.sources.messages import ENVELOPE
-from creditflow.streaming.consumed import CONSUMED_SCHEMA, merged, offset_ranges, unseen
+from creditflow.streaming.consumed import CONSUMED_SCHEMA, unseen, with_offsets
 
 TOTALS, SNAPSHOT, CONSUMED = "totals", "top10_snapshot", "consumed"
 
@@ -120,9 +121,11 @@ class TotalsWriter:
         both = before.withColumn("_changed", F.lit(False)).unionByName(added.withColumn("_changed", F.lit(True)))
         changed = both.groupBy(*keys).agg(*sums, F.max("_changed").alias("_changed")).where("_changed")
         changed = changed.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*schema.names)
-        folders = tables.extended(base, TOTALS, changed, schema, lambda old: _latest(old, keys), whole=True)
-        ranges = merged(consumed.unionByName(offset_ranges(batch).select(*CONSUMED_SCHEMA.names)))
-        written = {TOTALS: folders, CONSUMED: [tables.write(CONSUMED, ranges)]}
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            # Ranges need no decoding, so they are found beside the totals.
+            ranges = pool.submit(tables.write, CONSUMED, with_offsets(consumed, batch))
+            folders = tables.extended(base, TOTALS, changed, schema, lambda old: _latest(old, keys), whole=True)
+            written = {TOTALS: folders, CONSUMED: [ranges.result()]}
         if self.ranked:
             whole = _latest(tables.read_folders(folders, schema), keys).drop("batch_id")
             written[SNAPSHOT] = [tables.write(SNAPSHOT, self.ranked(whole).coalesce(1))]

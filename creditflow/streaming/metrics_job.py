@@ -36,7 +36,7 @@ from creditflow.sinks.table_set import Commit, Overtaken, TableSet
 from creditflow.sources import dictionary as D
 from creditflow.sources.messages import ENVELOPE
 from creditflow.sources.offsets import tp_key
-from creditflow.streaming.consumed import CONSUMED_SCHEMA, merged, offset_ranges, offsets_in, unseen
+from creditflow.streaming.consumed import CONSUMED_SCHEMA, offsets_in, unseen, with_offsets
 
 COUNTER_SCHEMA = T.StructType(
     [
@@ -122,7 +122,7 @@ def outputs_with(
 
     def add_offsets() -> dict[str, list[str]]:
         before = tables.read(CONSUMED, CONSUMED_SCHEMA, base)
-        return {CONSUMED: [tables.write(CONSUMED, merged(before.unionByName(offset_ranges(judged))))]}
+        return {CONSUMED: [tables.write(CONSUMED, with_offsets(before, judged))]}
 
     steps = [add_offsets, *(add_provinces_and_rank if name == PROVINCES else partial(add, name) for name in rows)]
     written: dict[str, list[str]] = {}

@@ -291,3 +291,24 @@ def test_the_first_batch_is_not_shuffled_to_find_what_was_counted(spark, log_dir
     first = MJ.unseen(messages, counted)
     assert "Exchange hashpartitioning" not in first._jdf.queryExecution().executedPlan().toString()
     assert first.count() == messages.count()
+
+
+def test_offsets_travel_as_few_ranges_and_not_one_by_one(spark):
+    from creditflow.streaming.consumed import _pieces, offset_ranges, with_offsets
+
+    # Made-up offsets: whole words of 64, single ones at their borders, gaps, and copies of all.
+    offsets = {*range(0, 20_000), 20_031, *range(20_095, 20_097), *range(20_100, 20_160, 2), 1 << 40, (1 << 40) + 63}
+    rows = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, msg_partition int, msg_offset long")
+    rows = rows.unionAll(rows)
+    runs, expected = sorted(offsets), []
+    for o in runs:
+        if expected and expected[-1][3] == o:
+            expected[-1] = (*expected[-1][:3], o + 1)
+        else:
+            expected.append(("t", 0, o, o + 1))
+    assert sorted(map(tuple, offset_ranges(rows).collect())) == expected
+    assert _pieces(rows, None).count() < 400
+    odd, even = rows.where("msg_offset % 2 = 1"), rows.where("msg_offset % 2 = 0")
+    assert sorted(map(tuple, with_offsets(offset_ranges(odd), even).collect())) == expected
+    counted = with_offsets(offset_ranges(odd, "rows"), even, "rows").select("first_offset", "end_offset", "rows")
+    assert sorted(map(tuple, counted.collect())) == [(a, b, 2 * (b - a)) for _, _, a, b in expected]
